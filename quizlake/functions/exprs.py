@@ -74,7 +74,7 @@ def parse_answer_time(text: Column) -> Column:
     two-digit years, ISO forms and impossible dates give null.
     """
     groups = [F.regexp_extract(text, ANSWER_TIME_PATTERN, i) for i in range(1, 6)]
-    day, month, year, hour, minute = [F.try_cast(F.trim(g), "int") for g in groups]
+    day, month, year, hour, minute = [F.trim(g).try_cast("int") for g in groups]
     matched = text.rlike(ANSWER_TIME_PATTERN)
     return F.when(
         matched & (year > 0),
@@ -85,7 +85,7 @@ def parse_answer_time(text: Column) -> Column:
 def parse_int32(text: Column) -> Column:
     """Strict 32-bit integer parse of staged text: blanks, optional sign, ASCII digits."""
     digits = F.regexp_extract(text, STAGED_INT_PATTERN, 1)
-    return F.when(text.rlike(STAGED_INT_PATTERN), F.try_cast(digits, "int"))
+    return F.when(text.rlike(STAGED_INT_PATTERN), digits.try_cast("int"))
 
 
 def parse_json_int64(value: Column) -> Column:
@@ -98,17 +98,17 @@ def parse_json_int64(value: Column) -> Column:
     kind = F.schema_of_variant(value)
     as_text = F.try_variant_get(value, "$", "string")
     from_string = F.when(
-        (kind == "STRING") & as_text.rlike(JSON_INT_STRING_PATTERN), F.try_cast(as_text, "long")
+        (kind == "STRING") & as_text.rlike(JSON_INT_STRING_PATTERN), as_text.try_cast("long")
     )
     as_decimal = F.try_variant_get(value, "$", "decimal(38,10)")
     integral_decimal = F.when(
         kind.startswith("DECIMAL") & (as_decimal == F.floor(as_decimal)),
-        F.try_cast(as_decimal, "long"),
+        as_decimal.try_cast("long"),
     )
     as_double = F.try_variant_get(value, "$", "double")
     integral_double = F.when(
         kind.isin("DOUBLE", "FLOAT") & (as_double == F.floor(as_double)),
-        F.try_cast(as_double, "long"),
+        as_double.try_cast("long"),
     )
     integral = F.when(
         kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(value, "$", "long")
