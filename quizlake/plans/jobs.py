@@ -13,10 +13,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizlake.operators import keyed, load, reports
+from quizlake.operators import analytics, approx, audits, changes, keyed, load, reports
 from quizlake.plans.storage import init_table, new_run_dir, write_table
 from quizlake.sources.tables import (
     read_answers_table,
+    read_key_changes,
     read_questions_table,
     read_requests,
     read_staged,
@@ -279,3 +280,194 @@ def ingest_requests_to_warehouse(
     q, a = _qa(spark, base_dir)
     _, appended = run_drain(spark, submitted, q, a, f"{out}/warehouse")
     return appended
+
+
+# --- analytics ----------------------------------------------------------------------------
+
+
+def accuracy_by_subject_difficulty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy per stored subject and difficulty label."""
+    return analytics.accuracy_by_subject_difficulty(*_qa(spark, base_dir))
+
+
+def first_attempt_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of correct first attempts per question."""
+    return analytics.first_attempt_accuracy(*_qa(spark, base_dir))
+
+
+def student_retry_improvement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per student, first-attempt against retry accuracy."""
+    return analytics.student_retry_improvement(*_qa(spark, base_dir))
+
+
+def attempts_to_first_correct(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per question, solvers and mean attempt of the first solve."""
+    return analytics.attempts_to_first_correct(*_qa(spark, base_dir))
+
+
+def daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answers, students and questions per day of answering."""
+    return analytics.daily_activity(read_answers_table(spark, base_dir))
+
+
+def student_subject_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each student's accuracy per subject."""
+    return analytics.student_subject_accuracy(*_qa(spark, base_dir))
+
+
+def top_students_per_subject(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten most accurate students of each subject (at least 20 answers)."""
+    return analytics.top_students_per_subject(*_qa(spark, base_dir))
+
+
+def weekly_student_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly cohorts and their activity in later weeks."""
+    return analytics.weekly_student_retention(read_answers_table(spark, base_dir))
+
+
+def option_choice_by_attempt(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Option mix on first attempts against retries."""
+    return analytics.option_choice_by_attempt(*_qa(spark, base_dir))
+
+
+def weekly_question_accuracy_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy of each question per week."""
+    return analytics.weekly_question_accuracy_trend(*_qa(spark, base_dir))
+
+
+# --- audits and maintenance ---------------------------------------------------------------
+
+
+def duplicate_attempts_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attempts stored more than once."""
+    return audits.duplicate_attempts_audit(read_answers_table(spark, base_dir))
+
+
+def orphan_answers_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Question ids referenced by answers but missing from the question table."""
+    return audits.orphan_answers_report(*_qa(spark, base_dir))
+
+
+def staged_backlog_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staging store size per key prefix."""
+    return audits.staged_backlog_summary(read_staged(spark, base_dir))
+
+
+def request_traffic_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily API traffic per route with malformed bodies."""
+    return audits.request_traffic_summary(read_requests(spark, base_dir))
+
+
+def load_latency_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per load day, late rows and the worst delay."""
+    return audits.load_latency_report(read_answers_table(spark, base_dir))
+
+
+def question_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Questions failing grading or display checks."""
+    return audits.question_quality_audit(read_questions_table(spark, base_dir))
+
+
+def answer_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer rows per data-quality issue."""
+    return audits.answer_quality_audit(*_qa(spark, base_dir))
+
+
+def deduplicate_attempts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the answer table with one row per attempt (first loaded) and read it back."""
+    out = out_dir or new_run_dir(spark, "deduplicate_attempts")
+    write_table(audits.deduplicate_attempts(read_answers_table(spark, base_dir)),
+                f"{out}/answers_dedup")
+    return spark.read.parquet(f"{out}/answers_dedup")
+
+
+def partition_answers_by_load_day(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rewrite the answer table partitioned by load day; rows written per partition."""
+    out = out_dir or new_run_dir(spark, "partition_answers_by_load_day")
+    path = f"{out}/answers_by_load_day"
+    parts = audits.partition_by_load_day(read_answers_table(spark, base_dir))
+    parts.write.mode("overwrite").partitionBy("load_day").parquet(path)
+    return spark.read.parquet(path).groupBy("load_day").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# --- approximate aggregates ---------------------------------------------------------------
+
+
+def approx_question_participation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct students per question id."""
+    return approx.approx_question_participation(read_answers_table(spark, base_dir))
+
+
+def approx_daily_students(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct students per day."""
+    return approx.approx_daily_students(read_answers_table(spark, base_dir))
+
+
+def approx_gap_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of retry gaps per question."""
+    return approx.approx_gap_percentiles(*_qa(spark, base_dir))
+
+
+def approx_heavy_students(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Students producing at least 1% of answers."""
+    return approx.approx_heavy_students(read_answers_table(spark, base_dir))
+
+
+def sample_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reproducible 1% Bernoulli sample of the answers."""
+    return approx.sample_answers(read_answers_table(spark, base_dir))
+
+
+# --- change feed --------------------------------------------------------------------------
+
+
+def person_latest_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compact the watched key changes into a current-state table and read it back."""
+    out = out_dir or new_run_dir(spark, "person_latest_state")
+    write_table(changes.latest_state(read_key_changes(spark, base_dir)), f"{out}/state")
+    return spark.read.parquet(f"{out}/state")
+
+
+# --- report export ------------------------------------------------------------------------
+
+REPORTS = [
+    "vote_distribution",
+    "question_accuracy",
+    "question_participation",
+    "question_response_time",
+    "student_final_ranking",
+    "student_accuracy_ranking",
+    "student_speed_ranking",
+]
+
+
+def export_report(df: DataFrame, path: str) -> None:
+    """Write one report as CSV with a header line, rows in the report's sort order."""
+    df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def publish_insight_reports(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Run the seven reports, export each as CSV, and count the data rows written."""
+    out = out_dir or new_run_dir(spark, "publish_insight_reports")
+    q, a = _qa(spark, base_dir)
+    runs = {
+        "vote_distribution": reports.vote_distribution(q, a),
+        "question_accuracy": reports.question_accuracy(q, a),
+        "question_participation": reports.question_participation(q, a),
+        "question_response_time": reports.question_response_time(q, a),
+        "student_final_ranking": reports.student_final_ranking(q, a),
+        "student_accuracy_ranking": reports.student_accuracy_ranking(q, a),
+        "student_speed_ranking": reports.student_speed_ranking(a),
+    }
+    written = None
+    for name in REPORTS:
+        export_report(runs[name], f"{out}/{name}")
+        counted = spark.read.option("header", True).csv(f"{out}/{name}").agg(
+            F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")
+        )
+        written = counted if written is None else written.unionByName(counted)
+    return written
