@@ -16,7 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quizlake.functions.exprs import ANSWER_PREFIX, QUESTION_PREFIX, field, is_correct
+from quizlake.functions.exprs import (
+    ANSWER_PREFIX,
+    QUESTION_PREFIX,
+    QUESTION_TEXT_FIELDS,
+    field,
+    is_correct,
+)
 from quizlake.sources.requests import (
     ANSWER_INT_FIELDS,
     ANSWER_ITEM_ROUTE,
@@ -28,8 +34,8 @@ from quizlake.sources.requests import (
     requests_for,
     validated_body,
 )
-from quizlake.functions.exprs import QUESTION_TEXT_FIELDS
 
+# New hashes are numbered after the store's largest seq: request seq * 2^20 + array position.
 _SHIFT_POSITIONS = 1 << 20
 
 
@@ -101,17 +107,32 @@ def _first_per_key(rows: DataFrame, order_cols: list[str]) -> DataFrame:
     ).drop("__first")
 
 
-def _insert_if_absent(
+def merge_hashes(staged: DataFrame, new_records: DataFrame) -> DataFrame:
+    """Write ``new_records`` into the store like ``HSET``: a new key is added, and on an
+    existing key the new fields are set while its other fields stay."""
+    new = new_records.select("key", F.col("fields").alias("__nf"), F.col("seq").alias("__ns"))
+    joined = staged.join(new, "key", "full_outer")
+    kept_old = F.map_filter("fields", lambda k, v: ~F.array_contains(F.map_keys("__nf"), k))
+    return joined.select(
+        "key",
+        F.when(F.col("__nf").isNull(), F.col("fields"))
+        .when(F.col("fields").isNull(), F.col("__nf"))
+        .otherwise(F.map_concat(kept_old, F.col("__nf")))
+        .alias("fields"),
+        F.coalesce(F.col("seq"), F.col("__ns")).alias("seq"),
+    )
+
+
+def insert_if_absent(
     subs: DataFrame, staged: DataFrame, marker_field: str, hash_fields: dict
 ) -> tuple[DataFrame, DataFrame]:
-    """First-wins insert of validated submissions into the store.
+    """First-wins insert of validated submissions: ``(new_records, outcomes)``.
 
     A submission is ``already_exists`` when the store holds its key with ``marker_field`` or an
-    earlier submission (by ``seq``, then position) created it; else ``created``.
+    earlier submission (by ``seq``, then position) created it; else ``created``. New records
+    get arrival numbers after the store's largest ``seq``, in request order.
     """
-    existing = staged.where(F.array_contains(F.map_keys("fields"), marker_field)).select(
-        "key", F.lit(True).alias("__exists")
-    )
+    existing = staged.where(F.array_contains(F.map_keys("fields"), marker_field)).select("key")
     valid = subs.where(F.col("error").isNull())
     winners = _first_per_key(valid, ["seq", "position"]).join(existing, "key", "left_anti")
     created = winners.select("seq", "position", F.lit(True).alias("__created"))
@@ -132,24 +153,39 @@ def _insert_if_absent(
         (F.coalesce(base, F.lit(0)) + 1 + F.col("seq") * _SHIFT_POSITIONS + F.col("position"))
         .alias("seq"),
     )
-    return staged.unionByName(new_records), outcomes
-
+    return new_records, outcomes
 
-def create_answers(requests: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Submit answers (``POST /answer`` and ``POST /answers``) first-wins into staging.
 
-    Returns the new store (the old one plus one five-field text hash per created key) and
-    one outcome per submission: ``seq, position, key, status``.
-    """
-    subs = answer_submissions(requests)
-    fields = {
+def answer_hash() -> dict:
+    """Fields of a staged answer hash, all as text (ids in plain decimal)."""
+    return {
         "question_id": F.col("question_id").cast("string"),
         "alternativa_escolhida": F.col("alternativa_escolhida"),
         "datahora": F.col("datahora"),
         "usuario": F.col("usuario"),
         "nro_tentativa": F.col("nro_tentativa").cast("string"),
     }
-    return _insert_if_absent(subs, staged, "alternativa_escolhida", fields)
+
+
+def question_hash() -> dict:
+    """Fields of a staged question hash: the eight texts (the id is only in the key)."""
+    return {name: F.col(name) for name in QUESTION_TEXT_FIELDS}
+
+
+def insert_answers(requests: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Created answer hashes and outcomes for the logged answer submissions."""
+    return insert_if_absent(answer_submissions(requests), staged, "alternativa_escolhida",
+                            answer_hash())
+
+
+def create_answers(requests: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Submit answers (``POST /answer`` and ``POST /answers``) first-wins into staging.
+
+    Returns the new store (the old one plus one five-field text hash per created key) and
+    one outcome per submission: ``seq, position, key, status``.
+    """
+    new_records, outcomes = insert_answers(requests, staged)
+    return merge_hashes(staged, new_records), outcomes
 
 
 def create_questions(requests: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -157,9 +193,10 @@ def create_questions(requests: DataFrame, staged: DataFrame) -> tuple[DataFrame,
 
     The id lives only in the key; the hash holds the eight texts.
     """
-    subs = question_submissions(requests)
-    fields = {name: F.col(name) for name in QUESTION_TEXT_FIELDS}
-    return _insert_if_absent(subs, staged, "question_text", fields)
+    new_records, outcomes = insert_if_absent(
+        question_submissions(requests), staged, "question_text", question_hash()
+    )
+    return merge_hashes(staged, new_records), outcomes
 
 
 def _update(
