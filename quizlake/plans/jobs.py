@@ -13,7 +13,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizlake.operators import analytics, approx, audits, changes, keyed, load, reports
+from quizlake.operators import (
+    analytics,
+    approx,
+    audits,
+    changes,
+    graph,
+    irt,
+    keyed,
+    load,
+    models,
+    reports,
+)
 from quizlake.plans.storage import init_table, new_run_dir, write_table
 from quizlake.sources.tables import (
     read_answers_table,
@@ -471,3 +482,35 @@ def publish_insight_reports(
         )
         written = counted if written is None else written.unionByName(counted)
     return written
+
+
+# --- graph and models ---------------------------------------------------------------------
+
+
+def answer_graph_components(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                            ) -> DataFrame:
+    """Connected cohorts of students through shared questions."""
+    out = out_dir or new_run_dir(spark, "answer_graph_components")
+    return graph.answer_graph_components(read_answers_table(spark, base_dir), out)
+
+
+def item_response_calibration(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                              ) -> DataFrame:
+    """Rasch difficulties of the questions from first attempts."""
+    out = out_dir or new_run_dir(spark, "item_response_calibration")
+    return irt.item_response_calibration(*_qa(spark, base_dir), out)
+
+
+def correctness_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train and evaluate a model of whether an attempt is correct."""
+    return models.correctness_prediction(*_qa(spark, base_dir))
+
+
+def student_skill_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clusters of students by per-subject accuracy."""
+    return models.student_skill_clusters(*_qa(spark, base_dir))
+
+
+def difficulty_label_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Questions whose difficulty label disagrees with observed accuracy."""
+    return models.difficulty_label_review(*_qa(spark, base_dir))

@@ -43,3 +43,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def init_table(spark: SparkSession, path: str, schema: str) -> None:
     """Create an empty Parquet table at ``path`` unless one is already there."""
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+
+
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back: a fresh, short plan for iterative jobs,
+    durable on the shared folder if an executor is lost."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
