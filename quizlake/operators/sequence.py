@@ -147,3 +147,40 @@ def global_row_number(
         .withColumn(name, (F.col("__offset") + F.col(_RN)).cast("long"))
         .drop(_PART, _RN, "__offset")
     )
+
+
+def running_before(
+    df: DataFrame,
+    order: Sequence[tuple[str, bool, bool]],
+    columns: dict[str, tuple[str, str]],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add running aggregates over every row strictly before each row in a global order.
+
+    ``columns`` maps an output name to ``(source column, "sum" | "max")``; a sum over no rows
+    is 0 and a max over no rows is null. Like :func:`global_row_number`, rows are range
+    partitioned on ``order``; each partition aggregates locally and receives the total of
+    all earlier partitions from a table of one row per partition.
+    """
+    sort = _sort_exprs(order)
+    ranged = _ranged(df, sort, num_partitions)
+    aggs = {"sum": F.sum, "max": F.max}
+    per_part = ranged.groupBy(_PART).agg(
+        *[aggs[how](F.col(src)).alias(name) for name, (src, how) in columns.items()]
+    )
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_part.select(
+        _PART, *[aggs[how](F.col(name)).over(earlier).alias(f"__carry_{name}")
+                 for name, (_, how) in columns.items()]
+    )
+    local = Window.partitionBy(_PART).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+    out = ranged.join(F.broadcast(carried), _PART, "left")
+    for name, (src, how) in columns.items():
+        mine = aggs[how](F.col(src)).over(local)
+        carry = F.col(f"__carry_{name}")
+        if how == "sum":
+            value = F.coalesce(mine, F.lit(0)) + F.coalesce(carry, F.lit(0))
+        else:
+            value = F.greatest(mine, carry)
+        out = out.withColumn(name, value)
+    return out.drop(_PART, *[f"__carry_{n}" for n in columns])

@@ -23,6 +23,7 @@ from quizlake.operators import (
     keyed,
     load,
     models,
+    replay,
     reports,
 )
 from quizlake.plans.storage import init_table, new_run_dir, write_table
@@ -514,3 +515,10 @@ def student_skill_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 def difficulty_label_review(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions whose difficulty label disagrees with observed accuracy."""
     return models.difficulty_label_review(*_qa(spark, base_dir))
+
+
+def apply_api_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Replay the whole request log against staging; write the final store and outcomes."""
+    store, outcomes = replay.apply_api_requests(*_store(spark, base_dir))
+    return _mutate(spark, "apply_api_requests", store, outcomes, out_dir)

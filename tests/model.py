@@ -226,3 +226,77 @@ def classify(staged):
             reason = "bad_datetime"
         out.append((key, kind, "rejected" if reason else "loaded", reason))
     return out
+
+
+def replay(requests, staged):
+    """Apply every request in order; returns (outcomes, final store as key -> fields)."""
+    store = {r["key"]: dict(r["fields"] or {}) for r in staged}
+    target = {"answer:": "alternativa_escolhida", "question:": "question_text"}
+    item_routes = {"/answer/{question_key}": "answer:", "/question/{question_key}": "question:"}
+    out = []
+
+    def exists(k):
+        return bool(store.get(k))
+
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        m, route, seq = r["method"], r["route"], r["seq"]
+        if m == "POST" and route in ("/answer", "/answers", "/question", "/questions"):
+            kind = "answer" if route.startswith("/answer") else "question"
+            ints, texts = ((ANSWER_INTS, ANSWER_TEXTS) if kind == "answer"
+                           else (["question_id"], QUESTION_TEXTS))
+            for _, pos, v in submissions([r], "/" + kind, "/" + kind + "s", ints, texts):
+                if v is None:
+                    out.append((seq, pos or 0, None, "invalid", None))
+                    continue
+                if kind == "answer":
+                    k = f"answer:{v['usuario']}:{v['question_id']}:{v['nro_tentativa']}"
+                    h = {"question_id": str(v["question_id"]),
+                         "alternativa_escolhida": v["alternativa_escolhida"],
+                         "datahora": v["datahora"], "usuario": v["usuario"],
+                         "nro_tentativa": str(v["nro_tentativa"])}
+                    marker = "alternativa_escolhida"
+                else:
+                    k = f"question:{v['question_id']}"
+                    h = {f: v[f] for f in QUESTION_TEXTS}
+                    marker = "question_text"
+                if marker in store.get(k, {}):
+                    out.append((seq, pos, k, "already_exists", None))
+                else:
+                    store.setdefault(k, {}).update(h)
+                    out.append((seq, pos, k, "created", None))
+        elif route in item_routes and m in ("PUT", "DELETE", "GET"):
+            prefix = item_routes[route]
+            k = prefix + r["path_key"] if r["path_key"] is not None else None
+            if m == "PUT":
+                ints, texts = ((ANSWER_INTS, ANSWER_TEXTS) if prefix == "answer:"
+                               else (["question_id"], QUESTION_TEXTS))
+                v = validate(parse_body(r["body"]), ints, texts)
+                if v is None:
+                    out.append((seq, 0, k, "invalid", None))
+                elif not exists(k):
+                    out.append((seq, 0, k, "not_found", None))
+                else:
+                    store[k][target[prefix]] = v[target[prefix]]
+                    out.append((seq, 0, k, "updated", v[target[prefix]]))
+            elif m == "DELETE":
+                if exists(k):
+                    del store[k]
+                    out.append((seq, 0, k, "deleted", None))
+                else:
+                    out.append((seq, 0, k, "not_found", None))
+            else:
+                out.append((seq, 0, k, "found" if exists(k) else "not_found", None))
+        elif route in ("/answers", "/questions") and m in ("DELETE", "GET"):
+            prefix = "answer:" if route == "/answers" else "question:"
+            live = [k for k in store if k.startswith(prefix) and store[k]]
+            if m == "DELETE":
+                for k in live:
+                    del store[k]
+                out.append((seq, 0, None, "cleared", str(len(live))))
+            else:
+                out.append((seq, 0, None, "listed", str(len(live))))
+        elif m == "GET" and route == "/":
+            out.append((seq, 0, None, "ok", None))
+        else:
+            out.append((seq, 0, None, "unsupported", None))
+    return out, store
