@@ -42,6 +42,9 @@ from quizlake.streaming.runner import (
 # 30 minutes inside the session.
 SESSION_GAP = "30 minutes 1 microsecond"
 
+# The loader drains staging every five seconds.
+LOADER_TRIGGER = "5 seconds"
+
 
 def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir or new_run_dir(spark, job)
@@ -258,7 +261,8 @@ def stream_question_snapshot(
 
 def stream_staging_load(
     spark: SparkSession, base_dir: str, out_dir: str | None = None,
-    trigger: str | None = None, max_files: int | None = None,
+    trigger: str | None = LOADER_TRIGGER, max_files: int | None = None,
+    until_idle: bool = True,
 ) -> DataFrame:
     """Continuous loader: drain every micro-batch of staged records into the warehouse.
 
@@ -296,7 +300,7 @@ def stream_staging_load(
 
     stream = read_stream(spark, table_path(base_dir, STAGED), max_files)
     run(lambda: stream.writeStream.foreachBatch(drain), f"{out}/_checkpoint",
-        trigger)
+        trigger, until_idle)
     return spark.read.parquet(answers_path).drop("load_batch")
 
 

@@ -50,12 +50,13 @@ def run(
     writer_factory: Callable[[], object],
     checkpoint: str,
     trigger: str | None = None,
-    wait: bool = True,
+    until_idle: bool = False,
 ) -> StreamingQuery:
     """Start a streaming write with ``checkpoint``.
 
-    ``trigger`` is a processing-time interval such as ``"5 seconds"``; ``None`` processes all
-    available input and stops. With ``wait`` the call returns once the query terminates.
+    ``trigger`` is a processing-time interval such as ``"5 seconds"``; the query then keeps
+    running (a service) unless ``until_idle``, in which case it is stopped once everything
+    available has been processed. ``None`` uses an ``availableNow`` trigger and waits for it.
     """
     writer = writer_factory().option("checkpointLocation", checkpoint)
     if trigger:
@@ -63,8 +64,11 @@ def run(
     else:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
-    if wait and not trigger:
+    if not trigger:
         query.awaitTermination()
+    elif until_idle:
+        query.processAllAvailable()
+        query.stop()
     return query
 
 
