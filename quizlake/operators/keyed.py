@@ -73,6 +73,13 @@ def get_answers(requests: DataFrame, staged: DataFrame) -> DataFrame:
     return _lookup(requests, staged, ANSWER_ITEM_ROUTE, ANSWER_PREFIX)
 
 
+def scan_staged(staged: DataFrame, prefix: str, fields: list[str]) -> DataFrame:
+    """Records under ``prefix`` with a non-empty hash, one column per requested field (null
+    when the hash lacks it), plus ``key`` and ``seq``."""
+    rows = live(staged).where(F.col("key").startswith(prefix))
+    return rows.select("key", "seq", *[field(F.col("fields"), f).alias(f) for f in fields])
+
+
 def list_questions(staged: DataFrame) -> DataFrame:
     """Every staged question (malformed keys included) with its key and stored map."""
     return live(staged).where(F.col("key").startswith(QUESTION_PREFIX)).select("key", "fields")

@@ -26,7 +26,9 @@ from quizlake.operators import (
     replay,
     reports,
 )
+from quizlake.functions.exprs import ANSWER_FIELDS, parse_answer_time
 from quizlake.plans.storage import init_table, new_run_dir, write_table
+from quizlake.sources.requests import answer_submissions, question_submissions
 from quizlake.sources.tables import (
     read_answers_table,
     read_key_changes,
@@ -522,3 +524,28 @@ def apply_api_requests(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Replay the whole request log against staging; write the final store and outcomes."""
     store, outcomes = replay.apply_api_requests(*_store(spark, base_dir))
     return _mutate(spark, "apply_api_requests", store, outcomes, out_dir)
+
+
+# --- staging scans --------------------------------------------------------------------------
+
+
+def scan_staged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged answers with their five fields as columns (empty hashes skipped)."""
+    return keyed.scan_staged(read_staged(spark, base_dir), "answer:", list(ANSWER_FIELDS))
+
+
+def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every answer and question submission of the request log, validated on its own."""
+    requests = read_requests(spark, base_dir)
+    answers = answer_submissions(requests).select(
+        "seq", "position", F.lit("answer").alias("kind"), "key", "error")
+    questions = question_submissions(requests).select(
+        "seq", "position", F.lit("question").alias("kind"), "key", "error")
+    return answers.unionByName(questions)
+
+
+def parse_answer_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer times of the staged answers, parsed strictly (null when they do not parse)."""
+    answers = keyed.scan_staged(read_staged(spark, base_dir), "answer:", ["datahora"])
+    return answers.select("key", "datahora", parse_answer_time(F.col("datahora"))
+                          .alias("parsed"))
