@@ -92,15 +92,22 @@ def drain_outcomes(classified: DataFrame) -> DataFrame:
 
 
 def append_staged_answers(
-    classified: DataFrame, answers: DataFrame, load_time: Column | None = None
+    classified: DataFrame,
+    answers: DataFrame | None,
+    load_time: Column | None = None,
+    last_id: Column | int | None = None,
 ) -> DataFrame:
     """Warehouse rows appended for the loaded answers, keyed by their staging ``key``.
 
-    ``id`` continues after the largest id already in ``answers`` (offset by the record's
-    arrival ``seq``, which is unique); ``criado_em`` is one load time for the whole pass.
+    ``id`` continues after the largest id already in ``answers`` (or after ``last_id`` when
+    the caller tracks it), offset by the record's arrival ``seq``, which is unique;
+    ``criado_em`` is one load time for the whole pass.
     """
     loaded = classified.where((F.col("kind") == "answer") & (F.col("status") == "loaded"))
-    base = answers.agg(F.max("id")).scalar()
+    if last_id is None:
+        base = answers.agg(F.max("id")).scalar()
+    else:
+        base = last_id if isinstance(last_id, Column) else F.lit(last_id).cast("long")
     first_seq = loaded.agg(F.min("seq")).scalar()
     stamp = load_time if load_time is not None else F.localtimestamp()
     return loaded.select(

@@ -272,20 +272,27 @@ def stream_staging_load(
     staging key.
     """
     out = _out(spark, "stream_staging_load", out_dir)
-    base_answers = read_answers_table(spark, base_dir)
     base_questions = read_questions_table(spark, base_dir)
     answers_path, questions_path = f"{out}/answers", f"{out}/questions"
+    marks_path = f"{out}/last_ids"
+    # The warehouse's largest id is read once; afterwards each batch records the largest id
+    # it appended in a one-row table, so no batch rescans the answer table.
+    first_id = read_answers_table(spark, base_dir).agg(F.max("id")).first()[0] or 0
 
     def drain(batch: DataFrame, batch_id: int) -> None:
         classified = load.classify_staged(batch)
         stamp = F.lit(_batch_time(spark, out, batch_id)).cast("timestamp_ntz")
-        loaded_before = _before(spark, answers_path, batch_id, "load_batch")
-        ids = base_answers.select("id")
-        if loaded_before is not None:
-            ids = ids.unionByName(loaded_before.select("id"))
-        appended = load.append_staged_answers(classified, ids, stamp)
+        marks = _before(spark, marks_path, batch_id, BATCH)
+        last = marks.agg(F.max("last_id")).first()[0] if marks is not None else None
+        last_id = max(first_id, last or 0)
+        appended = load.append_staged_answers(classified, None, stamp, last_id)
         write_table(appended.withColumn("load_batch", F.lit(batch_id).cast("long")),
                     answers_path, ["load_batch"])
+        written = spark.read.parquet(answers_path).where(F.col("load_batch") == batch_id)
+        top = written.agg(F.max("id")).first()[0]
+        spark.createDataFrame([(batch_id, max(top or 0, last_id))],
+                              f"{BATCH} bigint, last_id bigint").write.mode("overwrite") \
+            .partitionBy(BATCH).option("partitionOverwriteMode", "dynamic").parquet(marks_path)
         earlier = _before(spark, questions_path, batch_id, "version")
         if earlier is not None and earlier.limit(1).count() > 0:
             newest = earlier.agg(F.max("version")).first()[0]
