@@ -3,9 +3,11 @@
 A window ``PARTITION BY g ORDER BY o`` sends every row of one group ``g`` to one task. In the
 quiz data one student holds about a tenth of all answers and a few questions are answered far
 more often than the rest, so a plain window would put a large share of the table into a single
-task. The helpers here instead range-partition on the full sort key (group columns, then order
-columns): a hot group is cut into several range partitions of bounded size, each partition is
-processed locally, and only one row per partition (its last row) crosses partition borders.
+task. The lag helper counts rows per group first: ordinary groups use a plain window, and only the
+rows of hot groups are range-partitioned on the full sort key (group columns, then order
+columns), so a hot group is cut into several range partitions of bounded size, each
+partition is processed locally, and only one row per partition (its last row) crosses
+partition borders.
 
 The same range-partition trick gives a global ``ROW_NUMBER`` without a single-partition sort:
 count the rows of each range partition, take running totals of those counts (one row per
@@ -74,6 +76,10 @@ def _max_key(order: Sequence[tuple[str, bool, bool]]) -> Column:
     return F.struct(*parts)
 
 
+# A group with more rows than this is split across tasks; smaller groups use a plain window.
+HOT_GROUP_ROWS = 1_000_000
+
+
 def previous_in_group(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -81,15 +87,46 @@ def previous_in_group(
     carry_cols: Sequence[str],
     prefix: str = "prev_",
     num_partitions: int | None = None,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for every ``c`` in ``carry_cols``: the value of ``c`` on the previous
     row of the same group under ``order`` (null on a group's first row).
 
     Equivalent to ``lag(c) OVER (PARTITION BY group_cols ORDER BY order)``, where null group
-    values form groups of their own, but a hot group is spread over several tasks.
-    ``order`` holds ascending (column, descending=False, nulls_last) triples and must make the
-    row order total (end it with a unique column).
+    values form groups of their own. Groups are counted first (a partial aggregation); the
+    ones with more than ``hot_rows`` rows - at most ``rows / hot_rows`` of them, so their keys
+    are a bounded broadcast - go through the range-partitioned path, and all others through a
+    plain window. ``order`` holds ascending (column, descending=False, nulls_last) triples and
+    must make the row order total (end it with a unique column).
     """
+    hot_rows = HOT_GROUP_ROWS if hot_rows is None else hot_rows
+    w = Window.partitionBy(*group_cols).orderBy(*_sort_exprs(order))
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n"))
+    hot_keys = sizes.where(F.col("__n") > hot_rows).drop("__n").checkpoint(eager=True)
+    if hot_keys.limit(1).count() == 0:
+        plain = df
+        for c in carry_cols:
+            plain = plain.withColumn(prefix + c, F.lag(c).over(w))
+        return plain
+    hot = F.broadcast(hot_keys)
+    match = [df[g].eqNullSafe(hot[g]) for g in group_cols]
+    cold = df.join(hot, match, "left_anti")
+    for c in carry_cols:
+        cold = cold.withColumn(prefix + c, F.lag(c).over(w))
+    hot_part = df.join(hot, match, "left_semi")
+    return cold.unionByName(
+        _previous_split(hot_part, group_cols, order, carry_cols, prefix, num_partitions))
+
+
+def _previous_split(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order: Sequence[tuple[str, bool, bool]],
+    carry_cols: Sequence[str],
+    prefix: str,
+    num_partitions: int | None,
+) -> DataFrame:
+    """The range-partitioned form of :func:`previous_in_group` for hot groups."""
     full_order = [(g, False, False) for g in group_cols] + list(order)
     sort = _sort_exprs(full_order)
     ranged = _ranged(df, sort, num_partitions)

@@ -25,10 +25,10 @@ def skewed(spark):
     return spark.createDataFrame(rows, "id long, g string, h int, t int, v int")
 
 
-@pytest.mark.parametrize("parts", [1, 3, 17])
-def test_previous_in_group_equals_lag(skewed, parts):
+@pytest.mark.parametrize("parts,hot_rows", [(1, 100), (3, 100), (17, 100), (8, 10**9)])
+def test_previous_in_group_equals_lag(skewed, parts, hot_rows):
     got = previous_in_group(skewed, ["g", "h"], [("t", False, True), ("id", False, False)],
-                            ["v", "t"], num_partitions=parts)
+                            ["v", "t"], num_partitions=parts, hot_rows=hot_rows)
     w = Window.partitionBy("g", "h").orderBy(F.col("t").asc_nulls_last(), "id")
     expected = skewed.select("id", F.lag("v").over(w).alias("prev_v"),
                              F.lag("t").over(w).alias("prev_t"))
@@ -57,3 +57,18 @@ def test_running_before_equals_window_aggregates(skewed, parts):
                              F.max("v").over(w).alias("m"))
     assert {r["id"]: (r["s"], r["m"]) for r in got.collect()} == {
         r["id"]: (r["s"], r["m"]) for r in expected.collect()}
+
+
+def test_attempt_gaps_with_hot_groups_matches_sql(spark, data_dir, monkeypatch):
+    """Forcing the hot-group path on real rows still gives the reference gaps."""
+    import os
+
+    from helpers import assert_same_rows, duck
+    from quizlake.operators import reports, sequence
+    from quizlake.reference_sql import reference_sql
+    from quizlake.sources.tables import read_answers_table
+
+    monkeypatch.setattr(sequence, "HOT_GROUP_ROWS", 3)
+    base = os.path.join(data_dir, "odd")
+    out = reports.attempt_gaps(read_answers_table(spark, base))
+    assert_same_rows(out, duck(base), reference_sql("attempt_gaps"))
