@@ -42,6 +42,8 @@ from quizlake.sources.requests import (
 _TARGET = {ANSWER_PREFIX: "alternativa_escolhida", QUESTION_PREFIX: "question_text"}
 _CLEAR = {"/answers": ANSWER_PREFIX, "/questions": QUESTION_PREFIX}
 _ITEM = {ANSWER_ITEM_ROUTE: ANSWER_PREFIX, QUESTION_ITEM_ROUTE: QUESTION_PREFIX}
+# A key hit by more operations than this is scanned across several tasks.
+HOT_KEY_OPS = 1_000_000
 _OPS = ("seq", "position", "method", "route", "kind", "prefix", "key", "valid", "hash", "value")
 
 
@@ -122,14 +124,27 @@ def apply_api_requests(requests: DataFrame, staged: DataFrame) -> tuple[DataFram
              .when(F.col("kind") == "delete", F.struct(F.col("seq"), F.lit(False).alias("alive"))))
     per_key = (Window.partitionBy("key").orderBy("seq", "position")
                .rowsBetween(Window.unboundedPreceding, -1))
-    # Only keyed operations take part in the per-key window; unkeyed ones (clears, lists,
-    # invalid submissions) would otherwise all share the null key's partition.
-    keyed_ops = ops.where(F.col("key").isNotNull()).withColumn("__event", event).withColumn(
-        "last_own", F.last("__event", ignorenulls=True).over(per_key))
-    unkeyed = ops.where(F.col("key").isNull()).withColumn(
-        "__event", event).withColumn("last_own", F.lit(None).cast(keyed_ops.schema["last_own"]
-                                                                   .dataType))
-    ops = keyed_ops.unionByName(unkeyed)
+    # Only keyed operations take part in the per-key scan; unkeyed ones (clears, lists,
+    # invalid submissions) would otherwise all share the null key's partition. The last
+    # create/delete before an operation is the running maximum of the events (ordered by seq)
+    # within its key: a plain window for ordinary keys, the range-partitioned scan for keys
+    # hit by more than HOT_KEY_OPS operations.
+    with_event = ops.withColumn("__event", event)
+    keyed_ops = with_event.where(F.col("key").isNotNull())
+    sizes = keyed_ops.groupBy("key").agg(F.count(F.lit(1)).alias("__n"))
+    hot_keys = sizes.where(F.col("__n") > HOT_KEY_OPS).select("key").checkpoint(eager=True)
+    cold = keyed_ops.join(F.broadcast(hot_keys), "key", "left_anti").withColumn(
+        "last_own", F.max("__event").over(per_key))
+    parts = [cold]
+    if hot_keys.limit(1).count() > 0:
+        hot = keyed_ops.join(F.broadcast(hot_keys), "key", "left_semi")
+        parts.append(running_before(hot, order, {"last_own": ("__event", "max")},
+                                    group_cols=["key"]))
+    unkeyed = with_event.where(F.col("key").isNull()).withColumn(
+        "last_own", F.lit(None).cast(cold.schema["last_own"].dataType))
+    ops = unkeyed
+    for part in parts:
+        ops = ops.unionByName(part)
     ops = ops.join(initial, "key", "left")
     marked = F.array_contains(F.map_keys(F.coalesce("initial_fields", F.create_map())),
                               F.element_at(F.create_map(*[x for p, t in _TARGET.items()

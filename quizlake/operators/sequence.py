@@ -191,27 +191,37 @@ def running_before(
     order: Sequence[tuple[str, bool, bool]],
     columns: dict[str, tuple[str, str]],
     num_partitions: int | None = None,
+    group_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Add running aggregates over every row strictly before each row in a global order.
+    """Add running aggregates over every earlier row (strictly before, in ``order``), over the
+    whole table or, with ``group_cols``, within each group.
 
     ``columns`` maps an output name to ``(source column, "sum" | "max")``; a sum over no rows
     is 0 and a max over no rows is null. Like :func:`global_row_number`, rows are range
-    partitioned on ``order``; each partition aggregates locally and receives the total of
-    all earlier partitions from a table of one row per partition.
+    partitioned on (group columns, ``order``); each partition aggregates locally and receives
+    the totals of earlier partitions (of the same group) from a table with one row per
+    partition and group present in it.
     """
-    sort = _sort_exprs(order)
+    full_order = [(g, False, False) for g in group_cols] + list(order)
+    sort = _sort_exprs(full_order)
     ranged = _ranged(df, sort, num_partitions)
     aggs = {"sum": F.sum, "max": F.max}
-    per_part = ranged.groupBy(_PART).agg(
+    keys = [_PART, *group_cols]
+    per_part = ranged.groupBy(*keys).agg(
         *[aggs[how](F.col(src)).alias(name) for name, (src, how) in columns.items()]
     )
-    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    spec = Window.partitionBy(*group_cols) if group_cols else Window
+    earlier = spec.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_part.select(
-        _PART, *[aggs[how](F.col(name)).over(earlier).alias(f"__carry_{name}")
+        *keys, *[aggs[how](F.col(name)).over(earlier).alias(f"__carry_{name}")
                  for name, (_, how) in columns.items()]
     )
-    local = Window.partitionBy(_PART).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
-    out = ranged.join(F.broadcast(carried), _PART, "left")
+    local = (Window.partitionBy(*keys).orderBy(*sort)
+             .rowsBetween(Window.unboundedPreceding, -1))
+    match = [ranged[k].eqNullSafe(carried[k]) for k in keys]
+    out = ranged.join(F.broadcast(carried), match, "left")
+    for k in keys:
+        out = out.drop(carried[k])
     for name, (src, how) in columns.items():
         mine = aggs[how](F.col(src)).over(local)
         carry = F.col(f"__carry_{name}")

@@ -72,3 +72,14 @@ def test_attempt_gaps_with_hot_groups_matches_sql(spark, data_dir, monkeypatch):
     base = os.path.join(data_dir, "odd")
     out = reports.attempt_gaps(read_answers_table(spark, base))
     assert_same_rows(out, duck(base), reference_sql("attempt_gaps"))
+
+
+@pytest.mark.parametrize("parts", [1, 6])
+def test_grouped_running_before_equals_window(skewed, parts):
+    got = running_before(skewed, [("id", False, False)], {"m": ("v", "max"), "s": ("v", "sum")},
+                         num_partitions=parts, group_cols=["g"])
+    w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = skewed.select("id", F.max("v").over(w).alias("m"),
+                             F.coalesce(F.sum("v").over(w), F.lit(0)).alias("s"))
+    assert {r["id"]: (r["m"], r["s"]) for r in got.collect()} == {
+        r["id"]: (r["m"], r["s"]) for r in expected.collect()}
