@@ -164,23 +164,34 @@ def global_row_number(
 ) -> DataFrame:
     """Add ``name``: ``ROW_NUMBER() OVER (ORDER BY order)`` as a BIGINT, computed without
     moving all rows into one partition. ``order`` must be total for a deterministic result.
+
+    Each range partition is sorted in place and numbered by ``monotonically_increasing_id``
+    (partition id in the upper bits, position in the lower 33), so the local row number needs
+    no further shuffle; partition sizes then give the offsets.
     """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before ranking")
     sort = _sort_exprs(order)
-    ranged = _ranged(df, sort, num_partitions)
-    counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
+    ranged = (
+        df.repartitionByRange(_partitions(df, num_partitions), *sort)
+        .sortWithinPartitions(*sort)
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_RN, F.monotonically_increasing_id()
+                    - F.shiftleft(F.col(_PART).cast("long"), 33) + 1)
+        .checkpoint(eager=True)
+    )
+    counts = ranged.groupBy(_PART).agg(F.max(_RN).alias("__n"))
     offsets = counts.select(
         _PART,
-        (
+        F.coalesce(
             F.sum("__n").over(
-                Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            )
-            - F.col("__n")
+                Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
         ).alias("__offset"),
     )
-    local = Window.partitionBy(_PART).orderBy(*sort)
     return (
-        ranged.withColumn(_RN, F.row_number().over(local))
-        .join(F.broadcast(offsets), _PART, "left")
+        ranged.join(F.broadcast(offsets), _PART, "left")
         .withColumn(name, (F.col("__offset") + F.col(_RN)).cast("long"))
         .drop(_PART, _RN, "__offset")
     )
