@@ -28,7 +28,8 @@ def answer_edges(a: DataFrame) -> DataFrame:
 
 
 def answer_graph_components(a: DataFrame, work_dir: str, max_rounds: int = 1000) -> DataFrame:
-    """``usuario, component``: the smallest question id in the student's component.
+    """``usuario, component``: the smallest question id in the student's component (null for
+    a student with no known question).
 
     ``work_dir`` (on shared storage) holds the edge table and each round's labels.
     """
@@ -54,4 +55,8 @@ def answer_graph_components(a: DataFrame, work_dir: str, max_rounds: int = 1000)
         labels = relabeled
         if changed == 0:
             break
-    return labels.select("usuario", F.col("component").cast("long").alias("component"))
+    # Students whose answers never name a question are components of their own, without a
+    # question to name them.
+    students = a.where(F.col("usuario").isNotNull()).select("usuario").distinct()
+    return students.join(labels, "usuario", "left").select(
+        "usuario", F.col("component").cast("long").alias("component"))

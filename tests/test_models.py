@@ -40,6 +40,9 @@ def test_components_match_union_find(spark, base, scratch_dir):
         root = find(("q", r["question_id"]))
         smallest[root] = min(smallest.get(root, r["question_id"]), r["question_id"])
     expected = {r["usuario"]: smallest[find(("u", r["usuario"]))] for r in rows}
+    for r in model.table(base, "quiz_answers"):
+        if r["usuario"] is not None and r["usuario"] not in expected:
+            expected[r["usuario"]] = None
     assert got == expected
 
 
