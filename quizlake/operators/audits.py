@@ -142,6 +142,10 @@ def answer_quality_audit(q: DataFrame, a: DataFrame) -> DataFrame:
 
 
 def partition_by_load_day(a: DataFrame) -> DataFrame:
-    """Answers with their ``load_day`` (calendar date of ``criado_em``), clustered by it so
-    each writer task produces one file per day it holds."""
-    return a.withColumn("load_day", F.to_date("criado_em")).sortWithinPartitions("load_day")
+    """Answers with their ``load_day`` (calendar date of ``criado_em``), range-partitioned on
+    (load_day, id): each writer task holds a contiguous run of days and writes one file per
+    day in it, and a day holding a large share of the rows is spread over several tasks."""
+    with_day = a.withColumn("load_day", F.to_date("criado_em"))
+    parts = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200")
+    return with_day.repartitionByRange(parts, "load_day", "id").sortWithinPartitions(
+        "load_day", "id")
