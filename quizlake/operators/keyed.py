@@ -20,8 +20,10 @@ from quizlake.functions.exprs import (
     ANSWER_PREFIX,
     QUESTION_PREFIX,
     QUESTION_TEXT_FIELDS,
+    answer_key,
     field,
     is_correct,
+    question_key,
 )
 from quizlake.sources.requests import (
     ANSWER_INT_FIELDS,
@@ -39,6 +41,16 @@ from quizlake.sources.requests import (
 _SHIFT_POSITIONS = 1 << 20
 
 
+def record_keys(df: DataFrame, kind: str) -> DataFrame:
+    """Add the staging ``key`` of each answer (``answer:{usuario}:{question_id}:{attempt}``) or
+    question (``question:{question_id}``) row; null when a part is missing."""
+    if kind == "answer":
+        key = answer_key(F.col("usuario"), F.col("question_id"), F.col("nro_tentativa"))
+    else:
+        key = question_key(F.col("question_id"))
+    return df.withColumn("key", key)
+
+
 def live(staged: DataFrame) -> DataFrame:
     """Records that exist: non-empty hashes."""
     return staged.where(F.size("fields") > 0)

@@ -91,6 +91,39 @@ def drain_outcomes(classified: DataFrame) -> DataFrame:
     return classified.select("key", "kind", "status", "reason")
 
 
+def conform_answers(classified: DataFrame) -> DataFrame:
+    """Loaded staged answers as typed warehouse columns, with their ``key`` and ``seq``.
+
+    ``question_id`` comes from the hash (not the key), the integers and the time are the parsed
+    values, and the chosen option and the student name are the field texts unchanged.
+    """
+    loaded = classified.where((F.col("kind") == "answer") & (F.col("status") == "loaded"))
+    return loaded.select(
+        "key",
+        "seq",
+        F.col("p_question_id").alias("question_id"),
+        field(F.col("fields"), "alternativa_escolhida").alias("alternativa_escolhida"),
+        F.col("p_datahora").alias("datahora"),
+        field(F.col("fields"), "usuario").alias("usuario"),
+        F.col("p_nro_tentativa").alias("nro_tentativa"),
+    )
+
+
+def stamp_rows(
+    rows: DataFrame, last_id: Column, load_time: Column | None = None
+) -> DataFrame:
+    """Give new rows an ``id`` after ``last_id`` and one ``criado_em`` for the whole load.
+
+    Ids are ``last_id + 1 + (seq - smallest seq)``: unique because arrival numbers are, and
+    the same on a replay of the same rows.
+    """
+    first_seq = rows.agg(F.min("seq")).scalar()
+    stamp = load_time if load_time is not None else F.localtimestamp()
+    return rows.withColumn(
+        "id", F.coalesce(last_id, F.lit(0)) + 1 + F.col("seq") - first_seq
+    ).withColumn("criado_em", stamp.cast("timestamp_ntz"))
+
+
 def append_staged_answers(
     classified: DataFrame,
     answers: DataFrame | None,
@@ -100,26 +133,20 @@ def append_staged_answers(
     """Warehouse rows appended for the loaded answers, keyed by their staging ``key``.
 
     ``id`` continues after the largest id already in ``answers`` (or after ``last_id`` when
-    the caller tracks it), offset by the record's arrival ``seq``, which is unique;
-    ``criado_em`` is one load time for the whole pass.
+    the caller tracks it); ``criado_em`` is one load time for the whole pass.
     """
-    loaded = classified.where((F.col("kind") == "answer") & (F.col("status") == "loaded"))
     if last_id is None:
         base = answers.agg(F.max("id")).scalar()
     else:
         base = last_id if isinstance(last_id, Column) else F.lit(last_id).cast("long")
-    first_seq = loaded.agg(F.min("seq")).scalar()
-    stamp = load_time if load_time is not None else F.localtimestamp()
-    return loaded.select(
-        "key",
-        (F.coalesce(base, F.lit(0)) + 1 + F.col("seq") - first_seq).alias("id"),
-        F.col("p_question_id").alias("question_id"),
-        field(F.col("fields"), "alternativa_escolhida").alias("alternativa_escolhida"),
-        F.col("p_datahora").alias("datahora"),
-        field(F.col("fields"), "usuario").alias("usuario"),
-        F.col("p_nro_tentativa").alias("nro_tentativa"),
-        stamp.cast("timestamp_ntz").alias("criado_em"),
-    )
+    stamped = stamp_rows(conform_answers(classified), base, load_time)
+    return stamped.select("key", "id", *[c for c in ANSWER_COLUMNS if c != "id"])
+
+
+def append_answers(answers: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The answer table with ``new_rows`` appended; no duplicate check, as attempts have no
+    natural key in the warehouse."""
+    return answers.unionByName(new_rows.select(*answers.columns))
 
 
 def latest_staged_questions(classified: DataFrame) -> DataFrame:
@@ -171,6 +198,12 @@ def question_change_diff(latest: DataFrame, questions: DataFrame) -> DataFrame:
     return joined.select("question_id", changed.alias("changed")).where(F.size("changed") > 0)
 
 
+def conform_questions(classified: DataFrame) -> DataFrame:
+    """Loaded staged questions as typed rows, one per ``question_id`` (the highest ``seq``);
+    the id comes from the key's second segment."""
+    return latest_staged_questions(classified)
+
+
 def rejected_records(classified: DataFrame) -> DataFrame:
     """Rejected records with their reason, for the reject table."""
     return classified.where(F.col("status") == "rejected").select(
@@ -178,6 +211,11 @@ def rejected_records(classified: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_rows(classified: DataFrame) -> DataFrame:
+    """Records set aside by a pass: each rejected record once, with its first failing check."""
+    return rejected_records(classified)
+
+
 def remaining_staging(staged: DataFrame, classified: DataFrame) -> DataFrame:
     """The store after a pass: everything except the records that loaded."""
     loaded = classified.where(F.col("status") == "loaded").select("key")

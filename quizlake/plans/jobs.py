@@ -27,7 +27,7 @@ from quizlake.operators import (
     reports,
 )
 from quizlake.functions.exprs import ANSWER_FIELDS, parse_answer_time
-from quizlake.plans.storage import init_table, new_run_dir, write_table
+from quizlake.plans.storage import init_tables, new_run_dir, write_table
 from quizlake.sources.requests import answer_submissions, question_submissions
 from quizlake.sources.tables import (
     read_answers_table,
@@ -201,9 +201,8 @@ def run_drain(
     staging store left behind. Re-running the same batch overwrites the same partitions, so
     it adds no rows. Returns the classification of every considered record.
     """
-    init_table(spark, f"{out_dir}/answers", ANSWERS_SCHEMA)
-    init_table(spark, f"{out_dir}/questions", QUESTIONS_SCHEMA)
-    init_table(spark, f"{out_dir}/rejects", REJECTS_SCHEMA)
+    init_tables(spark, out_dir, {"answers": ANSWERS_SCHEMA, "questions": QUESTIONS_SCHEMA,
+                                 "rejects": REJECTS_SCHEMA})
     classified = load.classify_staged(staged)
     stamp = F.lit(datetime.now()).cast("timestamp_ntz")
     appended = load.append_staged_answers(classified, answers, stamp)
@@ -219,7 +218,7 @@ def run_drain(
         ["version"],
     )
     write_table(
-        load.rejected_records(classified).withColumn("load_batch", F.lit(batch).cast("long")),
+        load.quarantine_rows(classified).withColumn("load_batch", F.lit(batch).cast("long")),
         f"{out_dir}/rejects",
         ["load_batch"],
     )

@@ -62,6 +62,13 @@ def init_table(spark: SparkSession, path: str, schema: str) -> None:
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
+def init_tables(spark: SparkSession, warehouse_dir: str, schemas: dict[str, str]) -> None:
+    """Create each warehouse table of ``schemas`` (name -> DDL) under ``warehouse_dir``
+    unless it exists; safe to repeat."""
+    for name, schema in schemas.items():
+        init_table(spark, f"{warehouse_dir}/{name}", schema)
+
+
 def saved(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back: a fresh, short plan for iterative jobs,
     durable on the shared folder if an executor is lost."""

@@ -13,6 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quizlake.functions.exprs import is_correct
 from quizlake.operators import changes, keyed, load
@@ -262,8 +263,8 @@ def stream_question_snapshot(
 def stream_staging_load(
     spark: SparkSession, base_dir: str, out_dir: str | None = None,
     trigger: str | None = LOADER_TRIGGER, max_files: int | None = None,
-    until_idle: bool = True,
-) -> DataFrame:
+    until_idle: bool = True, started=None,
+) -> DataFrame | None:
     """Continuous loader: drain every micro-batch of staged records into the warehouse.
 
     Batch N appends its loaded answers as ``answers/load_batch=N`` (ids continue after every
@@ -306,8 +307,12 @@ def stream_staging_load(
             "load_batch", F.lit(batch_id).cast("long")), f"{out}/rejects", ["load_batch"])
 
     stream = read_stream(spark, table_path(base_dir, STAGED), max_files)
-    run(lambda: stream.writeStream.foreachBatch(drain), f"{out}/_checkpoint",
-        trigger, until_idle)
+    query = run(lambda: stream.writeStream.foreachBatch(drain), f"{out}/_checkpoint",
+                trigger, until_idle)
+    if started is not None:
+        started(query)
+    if trigger and not until_idle:
+        return None
     return spark.read.parquet(answers_path).drop("load_batch")
 
 
@@ -338,3 +343,15 @@ def stream_submit_answers(
     stream = read_stream(spark, table_path(base_dir, REQUESTS), max_files)
     run(lambda: stream.writeStream.foreachBatch(submit), f"{out}/_checkpoint", trigger)
     return spark.read.parquet(f"{out}/outcomes").drop(BATCH)
+
+
+def stream_load(
+    spark: SparkSession, base_dir: str, out_dir: str, trigger: str = LOADER_TRIGGER
+) -> StreamingQuery:
+    """Start the loader as a service: the staging drain of :func:`stream_staging_load` on a
+    processing-time trigger (every five seconds by default), left running. Returns the
+    query handle; stop it with ``query.stop()`` and restart with the same ``out_dir``."""
+    handles: list[StreamingQuery] = []
+    stream_staging_load(spark, base_dir, out_dir, trigger, until_idle=False,
+                        started=handles.append)
+    return handles[0]
