@@ -27,7 +27,7 @@ from quizlake.operators import (
     reports,
 )
 from quizlake.functions.exprs import ANSWER_FIELDS, parse_answer_time
-from quizlake.plans.storage import init_tables, new_run_dir, write_table
+from quizlake.plans.storage import init_tables, new_run_dir, saved, write_table
 from quizlake.sources.requests import answer_submissions, question_submissions
 from quizlake.sources.tables import (
     read_answers_table,
@@ -457,8 +457,10 @@ REPORTS = [
 
 
 def export_report(df: DataFrame, path: str) -> None:
-    """Write one report as CSV with a header line, rows in the report's sort order."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write one report as a single CSV file with one header line, rows in the report's sort
+    order. Reports hold one row per question, option or student, so one writer suffices; the
+    sorted partitions are concatenated in order."""
+    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
 def publish_insight_reports(
@@ -467,14 +469,16 @@ def publish_insight_reports(
     """Run the seven reports, export each as CSV, and count the data rows written."""
     out = out_dir or new_run_dir(spark, "publish_insight_reports")
     q, a = _qa(spark, base_dir)
+    # The gap relation feeds three reports; compute it once.
+    gaps = saved(reports.report_gaps(a), f"{out}/_gaps")
     runs = {
         "vote_distribution": reports.vote_distribution(q, a),
         "question_accuracy": reports.question_accuracy(q, a),
         "question_participation": reports.question_participation(q, a),
-        "question_response_time": reports.question_response_time(q, a),
-        "student_final_ranking": reports.student_final_ranking(q, a),
+        "question_response_time": reports.question_response_time(q, a, gaps),
+        "student_final_ranking": reports.student_final_ranking(q, a, gaps),
         "student_accuracy_ranking": reports.student_accuracy_ranking(q, a),
-        "student_speed_ranking": reports.student_speed_ranking(a),
+        "student_speed_ranking": reports.student_speed_ranking(a, gaps),
     }
     written = None
     for name in REPORTS:

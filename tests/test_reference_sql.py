@@ -43,3 +43,32 @@ def test_stream_query_matches_sql(spark, data_dir, folder, name, scratch_dir):
     base = os.path.join(data_dir, folder)
     out = getattr(streams, name)(spark, base, out_dir=scratch_dir)
     assert_same_rows(out, duck(base), reference_sql(name))
+
+
+def test_published_reports_match_sql(spark, data_dir, scratch_dir):
+    """The CSV export runs each report by its own rules: the written files hold the same
+    rows as the reference SQL, with a header line."""
+    base = os.path.join(data_dir, "odd")
+    counts = {r["report"]: r["rows"] for r in
+              jobs.publish_insight_reports(spark, base, out_dir=scratch_dir).collect()}
+    con = duck(base)
+    for name in jobs.REPORTS:
+        expected = con.execute(reference_sql(name)).fetchall()
+        assert counts[name] == len(expected)
+        lines = [r["value"] for r in spark.read.text(f"{scratch_dir}/{name}").collect()]
+        columns = [d[0] for d in con.execute(reference_sql(name)).description]
+        assert lines[0] == ",".join(columns)
+        assert lines.count(lines[0]) == 1
+        assert len(lines) == len(expected) + 1
+
+
+def test_exported_rows_follow_report_order(spark, data_dir, scratch_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    jobs.publish_insight_reports(spark, base, out_dir=scratch_dir).collect()
+    con = duck(base)
+    for name, key in (("question_accuracy", 0), ("question_participation", 0),
+                      ("student_accuracy_ranking", 4), ("student_final_ranking", 6)):
+        lines = [r["value"] for r in spark.read.text(f"{scratch_dir}/{name}").collect()][1:]
+        written = [line.split(",")[key] for line in lines]
+        expected = [str(row[key]) for row in con.execute(reference_sql(name)).fetchall()]
+        assert written == expected
