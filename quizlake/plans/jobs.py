@@ -552,3 +552,8 @@ def parse_answer_times(spark: SparkSession, base_dir: str) -> DataFrame:
     answers = keyed.scan_staged(read_staged(spark, base_dir), "answer:", ["datahora"])
     return answers.select("key", "datahora", parse_answer_time(F.col("datahora"))
                           .alias("parsed"))
+
+
+def item_discrimination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facility and point-biserial discrimination of each question from first attempts."""
+    return irt.item_discrimination(*_qa(spark, base_dir))

@@ -106,3 +106,28 @@ def test_difficulty_review_flags_disagreements(spark, base):
         assert r["predicted_class"] in models.CLASS_NAMES
         assert r["flagged"] == (r["stored_class"] is None
                                 or r["stored_class"] != r["predicted_class"])
+
+
+def test_item_discrimination_matches_numpy(spark, base):
+    q, a = read_questions_table(spark, base), read_answers_table(spark, base)
+    resp = irt.first_responses(q, a).collect()
+    right, n = {}, {}
+    for r in resp:
+        right[r["usuario"]] = right.get(r["usuario"], 0) + r["x"]
+        n[r["usuario"]] = n.get(r["usuario"], 0) + 1
+    per_q = {}
+    for r in resp:
+        if n[r["usuario"]] > 1:
+            rest = (right[r["usuario"]] - r["x"]) / (n[r["usuario"]] - 1)
+            per_q.setdefault(r["question_id"], []).append((r["x"], rest))
+    got = {r["question_id"]: r for r in irt.item_discrimination(q, a).collect()}
+    assert set(got) == set(per_q)
+    for qid, pairs in per_q.items():
+        x = np.array([p[0] for p in pairs], dtype=float)
+        y = np.array([p[1] for p in pairs])
+        assert got[qid]["responses"] == len(pairs)
+        assert got[qid]["facility"] == pytest.approx(x.mean())
+        if x.std() > 0 and y.std() > 0:
+            assert got[qid]["discrimination"] == pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-9)
+        else:
+            assert got[qid]["discrimination"] is None
