@@ -55,6 +55,8 @@ def answer_graph_components(a: DataFrame, work_dir: str, max_rounds: int = 1000)
         labels = relabeled
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     # Students whose answers never name a question are components of their own, without a
     # question to name them.
     students = a.where(F.col("usuario").isNotNull()).select("usuario").distinct()
