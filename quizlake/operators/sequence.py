@@ -242,3 +242,30 @@ def running_before(
             value = F.greatest(mine, carry)
         out = out.withColumn(name, value)
     return out.drop(_PART, *[f"__carry_{n}" for n in columns])
+
+
+def running_sum_in_group(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order: Sequence[tuple[str, bool, bool]],
+    value: str,
+    name: str,
+    hot_rows: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same group up to and including
+    this one, in ``order`` (which must be total). Ordinary groups use a plain window; groups
+    above ``hot_rows`` rows (a bounded, broadcast key list) use the range-partitioned scan."""
+    hot_rows = HOT_GROUP_ROWS if hot_rows is None else hot_rows
+    w = (Window.partitionBy(*group_cols).orderBy(*_sort_exprs(order))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n"))
+    hot_keys = sizes.where(F.col("__n") > hot_rows).drop("__n").checkpoint(eager=True)
+    if hot_keys.limit(1).count() == 0:
+        return df.withColumn(name, F.sum(value).over(w))
+    hot = F.broadcast(hot_keys)
+    match = [df[g].eqNullSafe(hot[g]) for g in group_cols]
+    cold = df.join(hot, match, "left_anti").withColumn(name, F.sum(value).over(w))
+    split = running_before(df.join(hot, match, "left_semi"), order,
+                           {"__before": (value, "sum")}, group_cols=group_cols)
+    split = split.withColumn(name, F.col("__before") + F.coalesce(F.col(value), F.lit(0)))
+    return cold.unionByName(split.drop("__before"))

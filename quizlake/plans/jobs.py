@@ -557,3 +557,8 @@ def parse_answer_times(spark: SparkSession, base_dir: str) -> DataFrame:
 def item_discrimination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Facility and point-biserial discrimination of each question from first attempts."""
     return irt.item_discrimination(*_qa(spark, base_dir))
+
+
+def study_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Study sessions per student (pauses of at most 30 minutes) over all loaded answers."""
+    return analytics.study_sessions(read_answers_table(spark, base_dir))

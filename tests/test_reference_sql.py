@@ -20,7 +20,7 @@ BATCH_QUERIES = [
     "option_choice_by_attempt", "orphan_answers_report", "person_latest_state",
     "question_quality_audit", "staged_backlog_summary", "student_retry_improvement",
     "student_subject_accuracy", "top_students_per_subject", "weekly_question_accuracy_trend",
-    "weekly_student_retention",
+    "weekly_student_retention", "study_sessions",
 ]
 STREAM_QUERIES = [
     "capture_key_changes", "stream_dedupe_key_changes", "stream_change_counts",

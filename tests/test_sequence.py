@@ -83,3 +83,30 @@ def test_grouped_running_before_equals_window(skewed, parts):
                              F.coalesce(F.sum("v").over(w), F.lit(0)).alias("s"))
     assert {r["id"]: (r["m"], r["s"]) for r in got.collect()} == {
         r["id"]: (r["m"], r["s"]) for r in expected.collect()}
+
+
+def test_study_sessions_with_hot_students_matches_sql(spark, data_dir, monkeypatch):
+    """Forcing every busy student through the split scans still gives the same sessions."""
+    import os
+
+    from helpers import assert_same_rows, duck
+    from quizlake.operators import analytics, sequence
+    from quizlake.reference_sql import reference_sql
+    from quizlake.sources.tables import read_answers_table
+
+    monkeypatch.setattr(sequence, "HOT_GROUP_ROWS", 40)
+    base = os.path.join(data_dir, "odd")
+    out = analytics.study_sessions(read_answers_table(spark, base))
+    assert_same_rows(out, duck(base), reference_sql("study_sessions"))
+
+
+@pytest.mark.parametrize("hot_rows", [10, 10**9])
+def test_running_sum_in_group_equals_window(skewed, hot_rows):
+    from quizlake.operators.sequence import running_sum_in_group
+
+    got = running_sum_in_group(skewed, ["g"], [("id", False, False)], "v", "s",
+                               hot_rows=hot_rows)
+    w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    expected = skewed.select("id", F.sum("v").over(w).alias("s"))
+    assert {r["id"]: r["s"] for r in got.collect()} == {
+        r["id"]: r["s"] for r in expected.collect()}
