@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -200,7 +201,7 @@ def _batch_time(spark: SparkSession, out: str, batch_id: int):
     path = f"{out}/load_times/{BATCH}={batch_id}"
     try:
         return spark.read.parquet(path).first()["t"]
-    except Exception:
+    except AnalysisException:
         now = datetime.now()
         spark.createDataFrame([(now,)], "t timestamp_ntz").write.mode("overwrite").parquet(path)
         return spark.read.parquet(path).first()["t"]
@@ -209,7 +210,7 @@ def _batch_time(spark: SparkSession, out: str, batch_id: int):
 def _before(spark: SparkSession, path: str, batch_id: int, column: str) -> DataFrame | None:
     try:
         table = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         return None
     return table.where(F.col(column) < batch_id)
 
