@@ -14,6 +14,7 @@ from quizlake.llm.chat import conversation_digests, format_conversations
 from quizlake.llm.decontamination import find_benchmark_passages
 from quizlake.llm.mixing import plan_mix
 from quizlake.llm.quality import judge_quality
+from quizlake.llm.setsketch import near_duplicate_groups
 from quizlake.llm.token_files import default_tokenizer, read_token_files, write_token_files
 from quizlake.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
 from quizlake.plans.storage import new_run_dir
@@ -78,3 +79,9 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document tokenized into sequence files, and read back from them."""
     documents = table(spark, base_dir, "documents")
     return read_token_files(write_token_files(documents, new_run_dir(spark, "token_files"), default_tokenizer()))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and which of them stays."""
+    groups = near_duplicate_groups(table(spark, base_dir, "documents"), size=4)
+    return groups.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
