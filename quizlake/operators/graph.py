@@ -1,13 +1,10 @@
-"""Connected cohorts of students through the questions they answer.
+"""Connected components, and the cohorts of students who are linked through questions.
 
-The student-question graph is bipartite: one node per student and per question id, one
-edge per (student, question) pair that occurs in the answers. Components are found by
-min-label propagation over the edge table: every student starts with the smallest question
-it touches, each round a question takes the smallest label among its students and a student
-the smallest label among its questions, until no label changes. A round is two joins and
-two partial aggregations; labels are written to a work folder every round so plans stay short.
-Hot nodes (a student answering everything, a question everyone answers) only shorten the
-graph's diameter and hence the number of rounds.
+Components are found by alternating two steps over the edge table until it stops changing: each
+node hands its larger neighbours to its smallest one, then its smaller neighbours too. Edges end
+up leading straight to the smallest node of the component. The number of rounds grows with the
+logarithm of the longest chain, not with its length, so no limit on rounds is needed. Each round
+is written to a work folder, which keeps plans short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -18,47 +15,39 @@ from pyspark.sql import functions as F
 from quizlake.plans.storage import saved
 
 
-def answer_edges(a: DataFrame) -> DataFrame:
-    """Distinct (usuario, question_id) pairs with both ends known."""
-    return (
-        a.where(F.col("usuario").isNotNull() & F.col("question_id").isNotNull())
-        .select("usuario", "question_id")
-        .distinct()
-    )
+def connected_components(edges: DataFrame, work_dir: str) -> DataFrame:
+    """``node, component`` for every node of the 64-bit columns ``a, b``: the smallest node reachable.
 
+    Repeated edges and loops are allowed, edges with a null end are left out.
+    """
+    given = saved(edges.where("a IS NOT NULL AND b IS NOT NULL").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), f"{work_dir}/given")
+    current, before, round_no = given.where("a > b"), None, 0
+    while True:
+        both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        larger = saved(larger.where("a > b").distinct(), f"{work_dir}/larger{round_no}")
+        least = larger.groupBy("a").agg(F.min("b").alias("low"))
+        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        current = saved(smaller.union(least).where("a > b").distinct(), f"{work_dir}/smaller{round_no}")
+        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before, round_no = state, round_no + 1
+    nodes = given.select(F.explode(F.array("a", "b")).alias("a")).distinct()
+    return nodes.join(current, "a", "left").select(F.col("a").alias("node"), F.coalesce("b", "a").alias("component"))
 
-def answer_graph_components(a: DataFrame, work_dir: str, max_rounds: int = 1000) -> DataFrame:
+
+def answer_graph_components(a: DataFrame, work_dir: str) -> DataFrame:
     """``usuario, component``: the smallest question id in the student's component (null for
     a student with no known question).
 
-    ``work_dir`` (on shared storage) holds the edge table and each round's labels.
+    A student links every question they answered to the smallest of them, which connects the
+    same questions as the student does. ``work_dir`` (on shared storage) holds each round.
     """
-    edges = saved(answer_edges(a), f"{work_dir}/edges")
-    labels = saved(edges.groupBy("usuario").agg(F.min("question_id").alias("component")),
-                   f"{work_dir}/labels0")
-    for round_no in range(1, max_rounds + 1):
-        per_question = edges.join(labels, "usuario").groupBy("question_id").agg(
-            F.min("component").alias("qc")
-        )
-        relabeled = saved(
-            edges.join(per_question, "question_id").groupBy("usuario").agg(
-                F.min("qc").alias("component")),
-            f"{work_dir}/labels{round_no}",
-        )
-        changed = (
-            relabeled.alias("n")
-            .join(labels.alias("o"), "usuario")
-            .where(F.col("n.component") < F.col("o.component"))
-            .limit(1)
-            .count()
-        )
-        labels = relabeled
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    # Students whose answers never name a question are components of their own, without a
-    # question to name them.
-    students = a.where(F.col("usuario").isNotNull()).select("usuario").distinct()
-    return students.join(labels, "usuario", "left").select(
-        "usuario", F.col("component").cast("long").alias("component"))
+    known = a.where("usuario IS NOT NULL").select("usuario", F.col("question_id").cast("long").alias("question_id"))
+    first = saved(known.groupBy("usuario").agg(F.min("question_id").alias("node")), f"{work_dir}/first")
+    edges = known.distinct().join(first, "usuario").select(F.col("question_id").alias("a"), F.col("node").alias("b"))
+    components = connected_components(edges, work_dir)
+    return first.join(components, "node", "left").select("usuario", "component")
