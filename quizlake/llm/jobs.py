@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quizlake.llm.chat import conversation_digests, format_conversations
 from quizlake.llm.decontamination import find_benchmark_passages
+from quizlake.llm.language_model import score_texts
 from quizlake.llm.mixing import plan_mix
 from quizlake.llm.quality import judge_quality
 from quizlake.llm.setsketch import near_duplicate_groups
@@ -85,3 +86,10 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to, and which of them stays."""
     groups = near_duplicate_groups(table(spark, base_dir, "documents"), size=4)
     return groups.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a word model of nine tenths of them."""
+    scores = score_texts(table(spark, base_dir, "documents"), fold("doc_id", 10) != 0)
+    held_out = F.coalesce(fold("doc_id", 10) == 0, F.lit(False)).alias("held_out")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
