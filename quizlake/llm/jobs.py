@@ -15,6 +15,7 @@ from quizlake.llm.decontamination import find_benchmark_passages
 from quizlake.llm.language_model import score_texts
 from quizlake.llm.mixing import plan_mix
 from quizlake.llm.quality import judge_quality
+from quizlake.llm.run_index import remove_repeated_passages
 from quizlake.llm.setsketch import near_duplicate_groups
 from quizlake.llm.token_files import default_tokenizer, read_token_files, write_token_files
 from quizlake.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
@@ -93,3 +94,8 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scores = score_texts(table(spark, base_dir, "documents"), fold("doc_id", 10) != 0)
     held_out = F.coalesce(fold("doc_id", 10) == 0, F.lit(False)).alias("held_out")
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages that documents before it hold."""
+    return remove_repeated_passages(table(spark, base_dir, "documents")).drop("kept")
