@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quizlake.llm.chat import conversation_digests, format_conversations
 from quizlake.llm.decontamination import find_benchmark_passages
+from quizlake.llm.html_blocks import extract_main_text
 from quizlake.llm.language_model import score_texts
 from quizlake.llm.mixing import plan_mix
 from quizlake.llm.quality import judge_quality
@@ -99,3 +100,9 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without passages that documents before it hold."""
     return remove_repeated_passages(table(spark, base_dir, "documents")).drop("kept")
+
+
+def main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page, with its length in characters."""
+    pages = extract_main_text(table(spark, base_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -230,3 +230,19 @@ def near_duplicate_groups(
     return sketches.select("doc_id", "n_shingles").join(
         components.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left",
     ).select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def drop_near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", **options) -> DataFrame:
+    """``documents`` with one document of each group of near copies, that with the smallest id.
+
+    Rows that repeat an id and its text count as one document. Documents without words or without
+    an id stay. Options are those of ``near_duplicate_groups``.
+    """
+    found = near_duplicate_groups(documents, text, doc_id, **options)
+    ids = found.groupBy(F.col("doc_id").alias("own_id")).agg(
+        F.min("component_id").alias("component_id"), F.count("*").alias("rows")).where("own_id = component_id")
+    ids = saved(ids.select("own_id", "rows"), f"{new_run_dir(documents.sparkSession, 'kept_documents')}/ids")
+    key = documents[doc_id].cast("long")
+    once = documents.join(ids.where("rows = 1"), key == F.col("own_id"), "left_semi")
+    repeated = documents.join(ids.where("rows > 1"), key == F.col("own_id"), "left_semi").dropDuplicates([doc_id, text])
+    return once.union(repeated).union(documents.where(key.isNull()))
