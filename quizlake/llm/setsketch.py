@@ -223,7 +223,8 @@ def near_duplicate_groups(
     chosen = distinct.select("doc", *same)
     texts = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
     order = ["candidate", "i", "j"]
-    whole = texts.join(placed, "doc").repartition(*order).sortWithinPartitions(*order, "doc")
+    # Nothing bounds the number of members, so they are never broadcast.
+    whole = texts.join(placed.hint("merge"), "doc").repartition(*order).sortWithinPartitions(*order, "doc")
     linked = whole.mapInArrow(link_edges(size, percent), "a long, b long")
     copies = filled.select("doc_id", *same).join(chosen, same).select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
     components = connected_components(linked.union(copies.where("a != b")), f"{work}/links")
