@@ -100,10 +100,10 @@ def parse_json_int64(value: Column) -> Column:
     from_string = F.when(
         (kind == "STRING") & as_text.rlike(JSON_INT_STRING_PATTERN), as_text.try_cast("long")
     )
-    as_decimal = F.try_variant_get(value, "$", "decimal(38,10)")
+    # As text, so that no small fraction is rounded away.
     integral_decimal = F.when(
-        kind.startswith("DECIMAL") & (as_decimal == F.floor(as_decimal)),
-        as_decimal.try_cast("long"),
+        kind.startswith("DECIMAL") & as_text.rlike(r"^-?[0-9]+(\.0*)?$"),
+        F.regexp_extract(as_text, "^-?[0-9]+", 0).try_cast("long"),
     )
     as_double = F.try_variant_get(value, "$", "double")
     integral_double = F.when(

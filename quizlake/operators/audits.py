@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizlake.functions.exprs import key_prefix
+from quizlake.sources.requests import parse_json
 
 _ATTEMPT = ["usuario", "question_id", "nro_tentativa"]
 _OPTIONS = ["a", "b", "c", "d"]
@@ -66,7 +67,7 @@ def staged_backlog_summary(staged: DataFrame) -> DataFrame:
 def request_traffic_summary(requests: DataFrame) -> DataFrame:
     """Requests per (day, method, route), with bodies that are not one well-formed JSON value."""
     body = F.col("body")
-    bad = body.isNotNull() & F.try_parse_json(body).isNull()
+    bad = body.isNotNull() & parse_json(body).isNull()
     return requests.groupBy(
         F.to_date("received_at").alias("day"), "method", "route"
     ).agg(
@@ -114,12 +115,10 @@ def question_quality_audit(q: DataFrame) -> DataFrame:
 def answer_quality_audit(q: DataFrame, a: DataFrame) -> DataFrame:
     """Answers counted per data-quality issue; a row can count under several issues."""
     qids = q.select("question_id", F.lit(True).alias("__known")).distinct()
-    copies = (
-        a.where(_attempt_known())
-        .groupBy(*_ATTEMPT)
-        .agg(F.count(F.lit(1)).alias("__copies"))
-    )
-    rows = a.join(qids, "question_id", "left").join(copies, _ATTEMPT, "left")
+    copies = a.where(_attempt_known()).groupBy(*_ATTEMPT).agg(F.count(F.lit(1)).alias("rows"))
+    repeated = copies.where("rows > 1").agg(F.sum("rows").alias("rows")).select(
+        F.lit("repeated_attempt").alias("issue"), "rows")
+    rows = a.join(qids, "question_id", "left")
     null_field = F.lit(False)
     for c in ["question_id", "alternativa_escolhida", "datahora", "usuario", "nro_tentativa"]:
         null_field = null_field | F.col(c).isNull()
@@ -128,7 +127,6 @@ def answer_quality_audit(q: DataFrame, a: DataFrame) -> DataFrame:
         ("orphan", F.col("question_id").isNotNull() & F.col("__known").isNull()),
         ("choice_not_abcd", F.col("alternativa_escolhida").isNotNull()
          & ~F.col("alternativa_escolhida").isin(*_OPTIONS)),
-        ("repeated_attempt", F.coalesce(F.col("__copies") > 1, F.lit(False))),
         ("bad_attempt", F.coalesce(F.col("nro_tentativa") < 1, F.lit(False))),
     ]
     counts = rows.agg(*[F.count_if(cond).alias(name) for name, cond in issues])
@@ -138,7 +136,7 @@ def answer_quality_audit(q: DataFrame, a: DataFrame) -> DataFrame:
                       for name, _ in issues])
         ).alias("s")
     ).select("s.issue", F.col("s.rows").cast("long").alias("rows"))
-    return stacked.where(F.col("rows") > 0)
+    return stacked.unionByName(repeated).where(F.col("rows") > 0)
 
 
 def partition_by_load_day(a: DataFrame) -> DataFrame:

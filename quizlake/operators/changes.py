@@ -27,17 +27,20 @@ def dedupe_key_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["seq"])
 
 
-def latest_state(changes: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFrame:
-    """Current value of each watched key: its highest-``seq`` notification unless that is a
-    deletion or an expiry. ``max_by`` is a partial aggregate, so hot keys stay balanced."""
-    watched = changes.where(F.col("key").startswith(prefix))
-    latest = watched.groupBy("key").agg(
-        F.max_by(F.struct("event", "value", "changed_at", "seq"), F.col("seq")).alias("s")
-    )
-    return latest.where(~F.col("s.event").isin(*TOMBSTONES)).select(
-        "key", F.col("s.value").alias("value"), F.col("s.changed_at").alias("changed_at"),
-        F.col("s.seq").alias("seq"),
-    )
+def merge_state(current: DataFrame, changes: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFrame:
+    """The last notification of each watched key, from those kept so far and new ones.
+
+    ``max_by`` is a partial aggregate, so hot keys stay balanced."""
+    columns = ["key", "event", "value", "changed_at", "seq"]
+    watched = changes.where(F.col("key").startswith(prefix)).select(*columns)
+    latest = current.select(*columns).union(watched).groupBy("key").agg(
+        F.max_by(F.struct(*columns[1:]), F.col("seq")).alias("s"))
+    return latest.select("key", *[F.col(f"s.{name}").alias(name) for name in columns[1:]])
+
+
+def live_state(state: DataFrame) -> DataFrame:
+    """Current value of each key whose last notification is no deletion or expiry."""
+    return state.where(~F.col("event").isin(*TOMBSTONES)).select("key", "value", "changed_at", "seq")
 
 
 def change_counts(changes: DataFrame, minutes: int = 10) -> DataFrame:

@@ -25,6 +25,7 @@ from quizlake.functions.exprs import (
     is_correct,
     question_key,
 )
+from quizlake.operators.sequence import global_row_number
 from quizlake.sources.requests import (
     ANSWER_INT_FIELDS,
     ANSWER_ITEM_ROUTE,
@@ -37,9 +38,6 @@ from quizlake.sources.requests import (
     validated_body,
 )
 
-# New hashes are numbered after the store's largest seq: request seq * 2^20 + array position.
-_SHIFT_POSITIONS = 1 << 20
-
 
 def record_keys(df: DataFrame, kind: str) -> DataFrame:
     """Add the staging ``key`` of each answer (``answer:{usuario}:{question_id}:{attempt}``) or
@@ -165,12 +163,12 @@ def insert_if_absent(
         .alias("status"),
     )
     base = staged.agg(F.max("seq")).scalar()
-    new_records = winners.select(
+    numbered = global_row_number(winners, [("seq", False, False), ("position", False, False)], "number")
+    new_records = numbered.select(
         "key",
         F.create_map(*[x for name, col in hash_fields.items() for x in (F.lit(name), col)])
         .alias("fields"),
-        (F.coalesce(base, F.lit(0)) + 1 + F.col("seq") * _SHIFT_POSITIONS + F.col("position"))
-        .alias("seq"),
+        (F.coalesce(base, F.lit(0)) + F.col("number")).alias("seq"),
     )
     return new_records, outcomes
 

@@ -27,7 +27,7 @@ from quizlake.operators import (
     reports,
 )
 from quizlake.functions.exprs import ANSWER_FIELDS, parse_answer_time
-from quizlake.plans.storage import init_tables, new_run_dir, saved, write_table
+from quizlake.plans.storage import new_run_dir, open_table, saved, write_table
 from quizlake.sources.requests import answer_submissions, question_submissions
 from quizlake.sources.tables import (
     read_answers_table,
@@ -47,12 +47,23 @@ QUESTIONS_SCHEMA = (
     "alternativa_correta string, dificuldade string, assunto string, "
     "criado_em timestamp_ntz, version bigint"
 )
+STATE_SCHEMA = "key string, event string, value string, changed_at timestamp_ntz, seq bigint, version bigint"
+LOADED_SCHEMA = "key string, seq bigint, load_batch bigint"
 REJECTS_SCHEMA = (
     "key string, kind string, reason string, fields map<string,string>, seq bigint, "
     "load_batch bigint"
 )
 
 
+#: Tables of a warehouse folder, and the column by which each pass adds to them.
+WAREHOUSE = [
+    ("answers", ANSWERS_SCHEMA, "load_batch"),
+    ("questions", QUESTIONS_SCHEMA, "version"),
+    ("rejects", REJECTS_SCHEMA, "load_batch"),
+    ("loaded", LOADED_SCHEMA, "load_batch"),
+]
+
+
 def _qa(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_questions_table(spark, base_dir), read_answers_table(spark, base_dir)
 
@@ -197,13 +208,15 @@ def run_drain(
     """One drain pass over ``staged`` into the warehouse under ``out_dir``.
 
     Creates the warehouse tables if absent, appends loaded answers as partition
-    ``load_batch=batch``, writes question version ``batch``, the rejected records and the
-    staging store left behind. Re-running the same batch overwrites the same partitions, so
-    it adds no rows. Returns the classification of every considered record.
+    ``load_batch=batch``, writes question version ``batch``, the rejected records, the keys that
+    loaded and the staging store left behind. Re-running the same batch overwrites the same
+    partitions, so it adds no rows. Returns the classification of every considered record and
+    the appended answers with their staging key.
     """
-    init_tables(spark, out_dir, {"answers": ANSWERS_SCHEMA, "questions": QUESTIONS_SCHEMA,
-                                 "rejects": REJECTS_SCHEMA})
-    classified = load.classify_staged(staged)
+    for name, schema, part in WAREHOUSE:
+        open_table(spark, f"{out_dir}/{name}", schema, part)
+    # Five tables come from the classified records; they are worked out once.
+    classified = saved(load.classify_staged(staged), f"{new_run_dir(spark, 'classified')}/records")
     stamp = F.lit(datetime.now()).cast("timestamp_ntz")
     appended = load.append_staged_answers(classified, answers, stamp)
     write_table(
@@ -229,29 +242,74 @@ def run_drain(
         f"{out_dir}/staging",
         ["version"],
     )
+    # Last, as these keys mark the pass as complete.
+    write_table(
+        classified.where("status = 'loaded'").select("key", "seq", F.lit(batch).cast("long").alias("load_batch")),
+        f"{out_dir}/loaded",
+        ["load_batch"],
+    )
     return load.drain_outcomes(classified), appended
 
 
+def newest_questions(
+    spark: SparkSession, out_dir: str, initial: DataFrame, until: int | None = None
+) -> tuple[DataFrame, int]:
+    """The latest question version (up to ``until``) in a warehouse folder and its number, or
+    ``initial`` and 0."""
+    versions = open_table(spark, f"{out_dir}/questions", QUESTIONS_SCHEMA, "version")
+    if until is not None:
+        versions = versions.where(F.col("version") <= until)
+    newest = versions.agg(F.max("version")).first()[0]
+    if newest is None:
+        return initial, 0
+    return versions.where(F.col("version") == newest).drop("version"), newest
+
+
 def drain_staging(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One loader pass: classify, load, reject and keep what did not load."""
+    """One loader pass: classify, load, reject and keep what did not load.
+
+    Passes into one ``out_dir`` add up: each has its own number, leaves out records that an
+    earlier pass loaded, continues its ids and merges into its questions. A pass that did not
+    finish is done again under its number.
+    """
     out = out_dir or new_run_dir(spark, "drain_staging")
-    q, a = _qa(spark, base_dir)
-    outcomes, _ = run_drain(spark, read_staged(spark, base_dir), q, a, out)
+    initial, answers = _qa(spark, base_dir)
+    loaded = open_table(spark, f"{out}/loaded", LOADED_SCHEMA, "load_batch")
+    done = loaded.agg(F.max("load_batch")).first()[0] or 0
+    staged = read_staged(spark, base_dir).join(loaded.select("key", "seq"), ["key", "seq"], "left_anti")
+    earlier = open_table(spark, f"{out}/answers", ANSWERS_SCHEMA, "load_batch").where(F.col("load_batch") <= done)
+    questions, _ = newest_questions(spark, out, initial, done)
+    outcomes, _ = run_drain(
+        spark, staged, questions, answers.select("id").union(earlier.select("id")), out, done + 1)
     return outcomes
 
 
-def append_staged_answers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Answer rows one drain pass appends, keyed by staging key."""
-    classified = load.classify_staged(read_staged(spark, base_dir))
-    return load.append_staged_answers(classified, read_answers_table(spark, base_dir))
+def append_staged_answers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the loadable staged answers to the warehouse answer table and read them back.
 
+    A record that an earlier call appended to the same ``out_dir`` is not appended again.
+    """
+    path = f"{out_dir or new_run_dir(spark, 'append_staged_answers')}/answers"
+    schema = f"key string, {ANSWERS_SCHEMA}"
+    table = open_table(spark, path, schema, "load_batch")
+    batch = (table.agg(F.max("load_batch")).first()[0] or 0) + 1
+    classified = load.classify_staged(read_staged(spark, base_dir)).join(table.select("key"), "key", "left_anti")
+    ids = read_answers_table(spark, base_dir).select("id").union(table.select("id"))
+    stamp = F.lit(datetime.now()).cast("timestamp_ntz")
+    appended = load.append_staged_answers(classified, ids, stamp)
+    write_table(appended.withColumn("load_batch", F.lit(batch).cast("long")), path, ["load_batch"])
+    written = spark.read.schema(schema).parquet(path)
+    return written.where(F.col("load_batch") == batch).drop("load_batch")
 
-def upsert_staged_questions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Question table after merging the loadable staged questions."""
-    classified = load.classify_staged(read_staged(spark, base_dir))
-    return load.upsert_questions(
-        load.latest_staged_questions(classified), read_questions_table(spark, base_dir)
-    )
+
+def upsert_staged_questions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the loadable staged questions into the question table, as a new version."""
+    out = out_dir or new_run_dir(spark, "upsert_staged_questions")
+    current, version = newest_questions(spark, out, read_questions_table(spark, base_dir))
+    latest = load.latest_staged_questions(load.classify_staged(read_staged(spark, base_dir)))
+    merged = load.upsert_questions(latest, current)
+    write_table(merged.withColumn("version", F.lit(version + 1).cast("long")), f"{out}/questions", ["version"])
+    return newest_questions(spark, out, current)[0]
 
 
 def question_change_diff(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -437,10 +495,19 @@ def sample_answers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def person_latest_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compact the watched key changes into a current-state table and read it back."""
-    out = out_dir or new_run_dir(spark, "person_latest_state")
-    write_table(changes.latest_state(read_key_changes(spark, base_dir)), f"{out}/state")
-    return spark.read.parquet(f"{out}/state")
+    """Merge the watched key changes into a current-state table and read it back.
+
+    The table keeps the last notification of each key, deletions too, so a late older change does
+    not bring a deleted key back. Each merge writes a new version from the one before it.
+    """
+    path = f"{out_dir or new_run_dir(spark, 'person_latest_state')}/state"
+    versions = open_table(spark, path, STATE_SCHEMA, "version")
+    version = versions.agg(F.max("version")).first()[0] or 0
+    current = versions.where(F.col("version") == version).drop("version")
+    merged = changes.merge_state(current, read_key_changes(spark, base_dir))
+    write_table(merged.withColumn("version", F.lit(version + 1).cast("long")), path, ["version"])
+    written = spark.read.schema(STATE_SCHEMA).parquet(path).where(F.col("version") == version + 1)
+    return changes.live_state(written)
 
 
 # --- report export ------------------------------------------------------------------------

@@ -40,33 +40,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def write_warehouse(
-    df: DataFrame,
-    path: str | None = None,
-    partition_by: list[str] | None = None,
-    jdbc_url: str | None = None,
-    table: str | None = None,
-    properties: dict | None = None,
-) -> None:
-    """Persist loaded rows: as Parquet at ``path`` (replayable per partition), or appended to
-    a relational table over JDBC. The JDBC path appends, so a replayed batch would append
-    again; the Parquet path is the one to use for exactly-once loads."""
-    if jdbc_url:
-        df.write.mode("append").jdbc(jdbc_url, table, properties=properties or {})
-    else:
-        write_table(df, path, partition_by)
-
-
-def init_table(spark: SparkSession, path: str, schema: str) -> None:
-    """Create an empty Parquet table at ``path`` unless one is already there."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
-
-
-def init_tables(spark: SparkSession, warehouse_dir: str, schemas: dict[str, str]) -> None:
-    """Create each warehouse table of ``schemas`` (name -> DDL) under ``warehouse_dir``
-    unless it exists; safe to repeat."""
-    for name, schema in schemas.items():
-        init_table(spark, f"{warehouse_dir}/{name}", schema)
+def open_table(spark: SparkSession, path: str, schema: str, partition_by: str) -> DataFrame:
+    """The partitioned table at ``path``, created empty unless it is there."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(partition_by).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def saved(df: DataFrame, path: str) -> DataFrame:

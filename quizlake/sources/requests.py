@@ -50,6 +50,19 @@ def _present(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
+def parse_json(text: Column) -> Column:
+    """VARIANT of a text that is exactly one JSON value, else null.
+
+    The parser stops after a complete value, so the text is parsed as the first of two array
+    elements: anything behind its value either breaks the array or adds elements.
+    """
+    mark = F.sha2(text, 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    whole = (F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2) & (
+        F.try_variant_get(pair, "$[1]", "string") == mark)
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def explode_bodies(requests: DataFrame, single_route: str) -> DataFrame:
     """One row per submitted JSON object: ``seq, position, item`` (a VARIANT), plus one row
     with null ``position`` and null ``item`` for each body that is not of the route's shape.
@@ -57,7 +70,7 @@ def explode_bodies(requests: DataFrame, single_route: str) -> DataFrame:
     A single route takes one JSON object (position 0); a bulk route takes an array whose
     elements are all objects (0-based positions; an empty array gives no row).
     """
-    parsed = requests.select("seq", "route", F.try_parse_json("body").alias("v"))
+    parsed = requests.select("seq", "route", parse_json(F.col("body")).alias("v"))
     is_single = F.col("route") == single_route
     as_array = F.try_variant_get("v", "$", "array<variant>")
     all_objects = F.forall(as_array, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
@@ -127,7 +140,7 @@ def question_submissions(requests: DataFrame) -> DataFrame:
 def validated_body(requests: DataFrame, int_fields: list[str], text_fields: list[str]) -> DataFrame:
     """For requests whose body must be one object (updates): the request columns plus the
     validated model fields and ``error`` ('invalid' unless the body is one valid object)."""
-    parsed = requests.withColumn("__v", F.try_parse_json("body"))
+    parsed = requests.withColumn("__v", parse_json(F.col("body")))
     shaped = parsed.withColumn(
         "item", F.when(F.schema_of_variant("__v").startswith("OBJECT"), F.col("__v"))
     )

@@ -42,7 +42,11 @@ def read_staged(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """API request log: ``seq, received_at, method, route, path_key, body``."""
+    """API request log: ``seq, received_at, method, route, path_key, body``.
+
+    JSON allows an object to repeat a name; the session is set to keep the last value then.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, base_dir, REQUESTS)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quizlake.functions.exprs import is_correct
 from quizlake.operators import changes, keyed, load
-from quizlake.plans.storage import new_run_dir, write_table
+from quizlake.plans.storage import new_run_dir, open_table, write_table
 from quizlake.sources.tables import (
     ANSWERS,
     KEY_CHANGES,
@@ -39,10 +39,15 @@ from quizlake.streaming.runner import (
     snapshot_sink,
 )
 
-# Study sessions end after a pause of more than 30 minutes; Spark's session windows close
-# at the gap itself, so the gap is widened by one microsecond to keep a pause of exactly
-# 30 minutes inside the session.
-SESSION_GAP = "30 minutes 1 microsecond"
+# Study sessions end after a pause of more than 30 minutes; a session window still takes in an
+# answer at exactly its gap.
+SESSION_GAP = "30 minutes"
+
+LOADED_ANSWERS = (
+    "key string, id bigint, question_id int, alternativa_escolhida string, datahora timestamp_ntz, "
+    "usuario string, nro_tentativa int, criado_em timestamp_ntz, load_batch bigint"
+)
+OUTCOMES = f"seq bigint, position int, key string, status string, {BATCH} bigint"
 
 # The loader drains staging every five seconds.
 LOADER_TRIGGER = "5 seconds"
@@ -281,6 +286,8 @@ def stream_staging_load(
     # it appended in a one-row table, so no batch rescans the answer table.
     first_id = read_answers_table(spark, base_dir).agg(F.max("id")).first()[0] or 0
 
+    open_table(spark, answers_path, LOADED_ANSWERS, "load_batch")
+
     def drain(batch: DataFrame, batch_id: int) -> None:
         classified = load.classify_staged(batch)
         stamp = F.lit(_batch_time(spark, out, batch_id)).cast("timestamp_ntz")
@@ -290,7 +297,7 @@ def stream_staging_load(
         appended = load.append_staged_answers(classified, None, stamp, last_id)
         write_table(appended.withColumn("load_batch", F.lit(batch_id).cast("long")),
                     answers_path, ["load_batch"])
-        written = spark.read.parquet(answers_path).where(F.col("load_batch") == batch_id)
+        written = spark.read.schema(LOADED_ANSWERS).parquet(answers_path).where(F.col("load_batch") == batch_id)
         top = written.agg(F.max("id")).first()[0]
         spark.createDataFrame([(batch_id, max(top or 0, last_id))],
                               f"{BATCH} bigint, last_id bigint").write.mode("overwrite") \
@@ -314,7 +321,7 @@ def stream_staging_load(
         started(query)
     if trigger and not until_idle:
         return None
-    return spark.read.parquet(answers_path).drop("load_batch")
+    return spark.read.schema(LOADED_ANSWERS).parquet(answers_path).drop("load_batch")
 
 
 def stream_submit_answers(
@@ -331,6 +338,8 @@ def stream_submit_answers(
     initial = read_staged(spark, base_dir)
     created_path = f"{out}/created"
 
+    open_table(spark, f"{out}/outcomes", OUTCOMES, BATCH)
+
     def submit(batch: DataFrame, batch_id: int) -> None:
         store = initial
         earlier = _before(spark, created_path, batch_id, BATCH)
@@ -341,9 +350,10 @@ def stream_submit_answers(
         write_table(outcomes.withColumn(BATCH, F.lit(batch_id).cast("long")),
                     f"{out}/outcomes", [BATCH])
 
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     stream = read_stream(spark, table_path(base_dir, REQUESTS), max_files)
     run(lambda: stream.writeStream.foreachBatch(submit), f"{out}/_checkpoint", trigger)
-    return spark.read.parquet(f"{out}/outcomes").drop(BATCH)
+    return spark.read.schema(OUTCOMES).parquet(f"{out}/outcomes").drop(BATCH)
 
 
 def stream_load(
