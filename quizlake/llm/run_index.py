@@ -24,6 +24,7 @@ from quizlake.llm.words import FACTOR_A, FACTOR_B, HALF, hash_spans, slices, tex
 LENGTH, INNER = 50, 16
 #: Strings of a stretch at most, and bytes that one index covers (unless one key has more).
 STRETCH, INDEX_BYTES = 200, 1 << 20
+SPREAD = np.uint32(0x9E3779B1)
 #: Stands after each indexed stretch; no UTF-8 text holds this byte.
 BREAK = 255
 NOBODY = np.iinfo(np.int64).max
@@ -72,7 +73,8 @@ def cut(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     pieces = -(-counts // STRETCH)
     step = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     starts, counts = np.repeat(starts, pieces) + step * STRETCH, np.repeat(counts, pieces) - step * STRETCH
-    return starts, np.minimum(counts, STRETCH), least[starts]
+    # Smallest hashes are small numbers; an odd factor spreads them over all key ranges.
+    return starts, np.minimum(counts, STRETCH), least[starts] * SPREAD
 
 
 def send_keys(buckets: int):
