@@ -81,6 +81,48 @@ def test_rasch_matches_numpy(spark, data_dir, scratch_dir):
         assert all(v == {0, 1} for v in seen.values())
 
 
+def test_rasch_fits_barely_linked_groups(spark, scratch_dir):
+    """Two groups of students and questions, joined by six answers: slow to settle, yet finite."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for half in (0, 1):
+        for user in range(60):
+            for question in range(8):
+                right = rng.random() < 1 / (1 + np.exp((question - user % 8) / 3))
+                rows.append((f"s{half}-{user}", 100 * half + question, int(right)))
+    rows += [(f"s0-{i}", 100 + i, i % 2) for i in range(6)]
+    responses = spark.createDataFrame(rows, "usuario string, question_id long, x int")
+    kept = irt.drop_extremes(responses, f"{scratch_dir}/kept").collect()
+    got = {r["question_id"]: r["difficulty"] for r in irt.calibrate(responses, f"{scratch_dir}/fit").collect()}
+    assert set(got) == {r["question_id"] for r in kept} and len(got) == 16
+    assert sum(got.values()) == pytest.approx(0, abs=1e-9)
+    # At the maximum, each question's expected right answers equal those seen, with the best ability of each student.
+    by_user, expected, seen = {}, dict.fromkeys(got, 0.0), dict.fromkeys(got, 0)
+    for r in kept:
+        by_user.setdefault(r["usuario"], []).append((r["question_id"], r["x"]))
+    for answers in by_user.values():
+        b, right, t = np.array([got[q] for q, _ in answers]), sum(x for _, x in answers), 0.0
+        for _ in range(200):
+            p = 1 / (1 + np.exp(b - t))
+            t += np.clip((right - p.sum()) / (p * (1 - p)).sum(), -1, 1)
+        for (question, x), chance in zip(answers, 1 / (1 + np.exp(b - t))):
+            expected[question] += chance
+            seen[question] += x
+    assert all(abs(expected[q] - seen[q]) < 1e-5 for q in got)
+
+
+def test_rasch_without_finite_maximum_is_empty(spark, scratch_dir):
+    """Both groups vary inside, but every answer between them is right: they drift apart for ever."""
+    rows = [(f"s{half}-{user}", 10 * half + question, (user + question) % 2)
+            for half in (0, 1) for user in range(4) for question in range(4)]
+    rows += [("s0-0", 11, 1), ("s0-1", 12, 1)]
+    responses = spark.createDataFrame(rows, "usuario string, question_id long, x int")
+    assert irt.calibrate(responses, f"{scratch_dir}/one_way").isEmpty()
+    apart = responses.where("NOT (usuario LIKE 's0%' AND question_id >= 10)")
+    found = {r["question_id"]: r["difficulty"] for r in irt.calibrate(apart, f"{scratch_dir}/apart").collect()}
+    assert len(found) == 8 and all(abs(x) < 1e-6 for x in found.values())
+
+
 def test_correctness_model_beats_majority_on_held_out_answers(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     rows = {r["split"]: r for r in models.correctness_prediction(
