@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quizlake.operators import (
@@ -523,17 +523,24 @@ REPORTS = [
 ]
 
 
-def export_report(df: DataFrame, path: str) -> None:
-    """Write one report as a single CSV file with one header line, rows in the report's sort
-    order. Reports hold one row per question, option or student, so one writer suffices; the
-    sorted partitions are concatenated in order."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+def export_report(df: DataFrame, path: str) -> int:
+    """Write one report as CSV, rows in the report's sort order, and return their number.
+
+    The first part file holds the header line and the others the sorted rows, so the parts joined
+    in order of name are one CSV file, however many tasks write it. To read the parts with Spark,
+    leave its ``header`` option off, as it would skip a line of every part.
+    """
+    spark, written = df.sparkSession, Observation()
+    rows = df.select([F.col(name).cast("string") for name in df.columns])
+    header = spark.createDataFrame([tuple(df.columns)], rows.schema).coalesce(1)
+    header.union(rows.observe(written, F.count(F.lit(1)).alias("rows"))).write.mode("overwrite").csv(path)
+    return written.get["rows"]
 
 
 def publish_insight_reports(
     spark: SparkSession, base_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Run the seven reports, export each as CSV, and count the data rows written."""
+    """Run the seven reports, export each as CSV (see :func:`export_report`), and count the data rows written."""
     out = out_dir or new_run_dir(spark, "publish_insight_reports")
     q, a = _qa(spark, base_dir)
     # The gap relation feeds three reports; compute it once.
@@ -547,14 +554,8 @@ def publish_insight_reports(
         "student_accuracy_ranking": reports.student_accuracy_ranking(q, a),
         "student_speed_ranking": reports.student_speed_ranking(a, gaps),
     }
-    written = None
-    for name in REPORTS:
-        export_report(runs[name], f"{out}/{name}")
-        counted = spark.read.option("header", True).csv(f"{out}/{name}").agg(
-            F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")
-        )
-        written = counted if written is None else written.unionByName(counted)
-    return written
+    counts = [(name, export_report(runs[name], f"{out}/{name}")) for name in REPORTS]
+    return spark.createDataFrame(counts, "report string, rows bigint")
 
 
 # --- graph and models ---------------------------------------------------------------------

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+import glob
+import io
 import os
 
 import pytest
@@ -30,6 +33,15 @@ STREAM_QUERIES = [
 FOLDERS = ["sf0.001", "odd"]
 
 
+def exported(folder: str) -> str:
+    """The parts of an exported report, joined in order of name."""
+    parts = []
+    for path in sorted(glob.glob(f"{folder}/part-*")):
+        with open(path, encoding="utf-8", newline="") as part:
+            parts.append(part.read())
+    return "".join(parts)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", BATCH_QUERIES)
 def test_batch_query_matches_sql(spark, data_dir, folder, name):
@@ -55,20 +67,27 @@ def test_published_reports_match_sql(spark, data_dir, scratch_dir):
     for name in jobs.REPORTS:
         expected = con.execute(reference_sql(name)).fetchall()
         assert counts[name] == len(expected)
-        lines = [r["value"] for r in spark.read.text(f"{scratch_dir}/{name}").collect()]
+        lines = exported(f"{scratch_dir}/{name}").splitlines()
         columns = [d[0] for d in con.execute(reference_sql(name)).description]
         assert lines[0] == ",".join(columns)
         assert lines.count(lines[0]) == 1
         assert len(lines) == len(expected) + 1
 
 
+def test_exported_text_with_line_break_is_one_row(spark, scratch_dir):
+    report = spark.createDataFrame([(2, "two\nlines"), (1, None), (3, "a,b")], "id int, text string").orderBy("id")
+    assert jobs.export_report(report, f"{scratch_dir}/report") == 3
+    rows = list(csv.reader(io.StringIO(exported(f"{scratch_dir}/report"), newline="")))
+    assert rows == [["id", "text"], ["1", ""], ["2", "two\nlines"], ["3", "a,b"]]
+
+
 def test_exported_rows_follow_report_order(spark, data_dir, scratch_dir):
     base = os.path.join(data_dir, "sf0.001")
     jobs.publish_insight_reports(spark, base, out_dir=scratch_dir).collect()
     con = duck(base)
     for name, key in (("question_accuracy", 0), ("question_participation", 0),
                       ("student_accuracy_ranking", 4), ("student_final_ranking", 6)):
-        lines = [r["value"] for r in spark.read.text(f"{scratch_dir}/{name}").collect()][1:]
+        lines = exported(f"{scratch_dir}/{name}").splitlines()[1:]
         written = [line.split(",")[key] for line in lines]
         expected = [str(row[key]) for row in con.execute(reference_sql(name)).fetchall()]
         assert written == expected
