@@ -120,14 +120,29 @@ def joined_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.
     return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
 
 
+def content(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """Two independent 64-bit hashes of each span; spans that agree in both have the same bytes."""
+    return [hash_spans(data, starts, ends, seed) for seed in (0, 1)]
+
+
+def distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First place of each distinct row, in ascending order of the rows, and which of them each row is."""
+    order = np.lexsort(columns[::-1])
+    new = np.arange(len(order)) == 0
+    for column in columns:
+        new[1:] |= column[order[1:]] != column[order[:-1]]
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[new], which
+
+
 def shared_stretches(chunk: pa.Table, answered: pa.Table) -> tuple:
     """The chunk's texts, its stretches with shared keys, and the distinct ones ordered by key."""
     data, offsets, starts, counts, keys = stretches(chunk)
     flags = np.frombuffer(b"".join(answered.sort_by("bucket")["shared"].to_pylist()), bool)
     kept = flags[np.unique(keys, return_inverse=True)[1]]
     starts, counts, keys = starts[kept], counts[kept], keys[kept]
-    name = (keys.astype(np.uint64) << HALF) | (hash_spans(data, starts, starts + counts + LENGTH - 1) >> HALF)
-    return data, offsets, starts, counts, *np.unique(name, return_index=True, return_inverse=True)
+    return data, offsets, starts, counts, keys, *distinct(keys, *content(data, starts, starts + counts + LENGTH - 1))
 
 
 def document_numbers(chunk: pa.Table) -> np.ndarray:
@@ -139,12 +154,12 @@ def send_stretches(buckets: int):
     """Sends each distinct shared stretch of a chunk to its bucket, with the first document that has it."""
 
     def run(chunk: pa.Table, answered: pa.Table) -> pa.Table:
-        data, offsets, starts, counts, names, first, place = shared_stretches(chunk, answered)
-        owner = np.full(len(names), NOBODY)
+        data, offsets, starts, counts, keys, first, place = shared_stretches(chunk, answered)
+        owner = np.full(len(first), NOBODY)
         np.minimum.at(owner, place, document_numbers(chunk)[np.searchsorted(offsets, starts, "right") - 1])
-        keys, sizes = (names >> HALF).astype(np.uint32), counts[first] + LENGTH - 1
-        rows = packed(buckets, chunk, keys, {"names": names, "counts": counts[first].astype(np.uint8), "owners": owner})
-        cuts = np.cumsum([len(x) // 8 for x in rows["names"].to_pylist()])
+        keys, sizes = keys[first], counts[first] + LENGTH - 1
+        rows = packed(buckets, chunk, keys, {"keys": keys, "counts": counts[first].astype(np.uint8), "owners": owner})
+        cuts = np.cumsum([len(x) for x in rows["counts"].to_pylist()])
         spelled, at = joined_spans(data, starts[first], sizes), np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], cuts])]
         return rows.append_column("bytes", pa.array([spelled[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary()))
 
@@ -215,20 +230,21 @@ def first_owners(texts: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> np
 
 def index_bucket(bucket: pa.Table) -> pa.Table:
     """Tells each chunk, for the strings of each stretch it sent, the first document that has them."""
-    sent = unpacked(bucket, "names", np.uint64)
-    names, first, place = np.unique(np.concatenate(sent), return_index=True, return_inverse=True)
+    sent = unpacked(bucket, "keys", np.uint32)
+    keys = np.concatenate(sent)
     counts = np.concatenate(unpacked(bucket, "counts", np.uint8)).astype(np.int64)
-    owners = np.full(len(names), NOBODY)
-    np.minimum.at(owners, place, np.concatenate(unpacked(bucket, "owners", np.int64)))
     data = np.frombuffer(b"".join(bucket["bytes"].to_pylist()), np.uint8)
-    starts = (np.cumsum(counts + LENGTH - 1) - counts - LENGTH + 1)[first]
-    strings = counts[first]
+    ends = np.cumsum(counts + LENGTH - 1)
+    starts = ends - counts - LENGTH + 1
+    first, place = distinct(keys, *content(data, starts, ends))
+    owners = np.full(len(first), NOBODY)
+    np.minimum.at(owners, place, np.concatenate(unpacked(bucket, "owners", np.int64)))
+    keys, starts, strings = keys[first], starts[first], counts[first]
     offsets = np.concatenate([[0], np.cumsum(strings)])
     found = np.repeat(owners, strings)
     # A stretch that is alone with its key has no other place to match.
-    keys = names >> HALF
     alone = np.append(True, keys[1:] != keys[:-1]) & np.append(keys[1:] != keys[:-1], True)
-    rest = np.flatnonzero(~alone[: len(names)])
+    rest = np.flatnonzero(~alone[: len(keys)])
     sizes = strings[rest] + LENGTH
     block = np.cumsum(sizes) // INDEX_BYTES
     new_key = np.append(True, keys[rest][1:] != keys[rest][:-1])[: len(rest)]
@@ -253,7 +269,7 @@ def remove_repeats(chunk: pa.Table, answered: pa.Table) -> pa.Table:
     if not chunk.num_rows:
         return pa.table({name: pa.array([], kind) for name, kind in RESULT.items()})
     flags, found = answered.filter(pc.is_valid(answered["shared"])), answered.filter(pc.is_valid(answered["first"]))
-    data, offsets, starts, counts, names, first, place = shared_stretches(chunk, flags)
+    data, offsets, starts, counts, _, first, place = shared_stretches(chunk, flags)
     found = found.sort_by("bucket")
     owners = np.repeat(np.concatenate(unpacked(found, "first", np.int64)), np.concatenate(unpacked(found, "lengths", np.uint32)))
     strings = counts[first]
@@ -294,7 +310,7 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", doc_id: s
     keys = rows.groupBy("chunk").applyInArrow(send_keys(chunks), "bucket int, chunk int, keys binary, several binary")
     shared = keys.groupBy("bucket").applyInArrow(find_shared, "chunk int, bucket int, shared binary")
     sent = rows.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
-        send_stretches(chunks), "bucket int, chunk int, names binary, counts binary, owners binary, bytes binary")
+        send_stretches(chunks), "bucket int, chunk int, keys binary, counts binary, owners binary, bytes binary")
     found = sent.groupBy("bucket").applyInArrow(index_bucket, "chunk int, bucket int, lengths binary, first binary")
     answers = shared.unionByName(found, allowMissingColumns=True)
     return rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(

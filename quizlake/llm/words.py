@@ -58,12 +58,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> HALF)
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, eight bytes of all spans at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight = np.ndarray((len(data) + 1,), "<u8", padded, 0, (1,))
     left = ends - starts
-    hashes = mixed(left.astype(np.uint64) * FACTOR_A)
+    hashes = mixed(left.astype(np.uint64) * FACTOR_A + np.uint64(seed))
     long = np.flatnonzero(left > LONG_WORD)
     at, which = starts, np.arange(len(starts))
     if len(long):
@@ -75,7 +75,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         more = np.flatnonzero(left > 8)
         which, at, left = which[more], at[more] + 8, left[more] - 8
     for i in long:
-        hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]].tobytes())
+        hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]].tobytes(), seed)
     return hashes
 
 

@@ -104,6 +104,29 @@ def test_repeated_passages_equal_a_scan_of_all_strings(documents, rows):
     assert Counter((float("inf") if r.doc_id is None else r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in found) == expected
 
 
+def test_different_passages_with_alike_hashes_stay(spark):
+    """Made-up texts of 50 letters around one passage, of which two agree in half of their hash."""
+    rnd = np.random.default_rng(5)
+    letters = lambda *shape: rnd.integers(97, 123, shape, np.uint8)
+    keys = lambda texts: run_index.cut(texts.ravel(), np.arange(0, texts.size + 1, 50))[2]
+    # The passage is one by which texts are filed: the smallest of many by its hash.
+    many = letters(20_000, 50)
+    least = many[np.argmin(keys(many) * np.uint32(pow(int(run_index.SPREAD), -1, 1 << 32)))]
+    filed = [np.hstack([letters(9, 17), np.tile(least[i : i + 16], (9, 1)), letters(9, 17)]) for i in range(35)]
+    passage = next(x[0, 17:33] for x in filed if len(set(keys(x).tolist())) == 1)
+    texts = letters(400_000, 50)
+    texts[:, 17:33] = passage
+    ends = np.arange(50, texts.size + 1, 50)
+    half = run_index.hash_spans(texts.ravel(), ends - 50, ends) >> np.uint64(32)
+    order = np.argsort(half)
+    alike = np.flatnonzero(half[order][1:] == half[order][:-1])
+    pairs = [(texts[order[i]].tobytes().decode(), texts[order[i + 1]].tobytes().decode()) for i in alike]
+    assert pairs and all(a != b for a, b in pairs)
+    rows = [(2 * i + k, text) for i, pair in enumerate(pairs) for k, text in enumerate(pair)]
+    found = run_index.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), chunks=2)
+    assert found.where("n_removed > 0").count() == 0
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 24, 400])
 def test_benchmark_passages_equal_a_scan_of_all_windows(spark, documents, rows, block_bytes):
     items = [(i, " ".join((text or "").split()[k : k + 25])) for i, (_, text, *_) in enumerate(rows[:40]) for k in (0, 9)]
