@@ -6,11 +6,15 @@ key. Only stretches whose key occurs in several documents are looked at. Those o
 are gathered in a task, each distinct stretch once, and indexed: their Burrows-Wheeler transform
 is kept as runs, with the place of each stretch's end as a sample. Walking each stretch backwards
 through the index gives for each of its strings the first document that holds it.
+
+A key with very many stretches, such as that of a line with other text around it in each document,
+is not gathered: its strings are dealt over all tasks by a hash of their own and matched by it.
 """
 
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +28,13 @@ from quizlake.llm.words import FACTOR_A, FACTOR_B, HALF, hash_spans, slices, tex
 LENGTH, INNER = 50, 16
 #: Strings of a stretch at most, and bytes that one index covers (unless one key has more).
 STRETCH, INDEX_BYTES = 200, 1 << 20
+#: Stretches of one key that are gathered in a task; with more, its strings are dealt out.
+GATHERED = 1 << 14
 SPREAD = np.uint32(0x9E3779B1)
 #: Stands after each indexed stretch; no UTF-8 text holds this byte.
 BREAK = 255
+#: Marks keys whose strings are dealt out.
+CROWDED = 2
 NOBODY = np.iinfo(np.int64).max
 
 
@@ -78,7 +86,11 @@ def cut(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def send_keys(buckets: int):
-    """Sends the distinct keys of a chunk to their buckets, marking those of several documents."""
+    """Sends the distinct keys of a chunk to their buckets, each with a byte about its stretches.
+
+    The lowest bit tells whether several documents have the key; the others hold the number of
+    its stretches as a power of two, rounded up.
+    """
 
     def run(chunk: pa.Table) -> pa.Table:
         _, offsets, starts, _, keys = stretches(chunk)
@@ -87,7 +99,8 @@ def send_keys(buckets: int):
         keys, text = keys[order], text[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))[: len(keys)]
         last = np.append(first[1:], len(keys))[: len(first)] - 1
-        return packed(buckets, chunk, keys[first], {"keys": keys[first], "several": text[first] != text[last]})
+        power = np.ceil(np.log2(last - first + 1)).astype(np.uint8)
+        return packed(buckets, chunk, keys[first], {"keys": keys[first], "spread": 2 * power + (text[first] != text[last])})
 
     return run
 
@@ -103,15 +116,20 @@ def unpacked(table: pa.Table, name: str, kind) -> list[np.ndarray]:
     return [np.frombuffer(x, kind) for x in table[name].to_pylist()]
 
 
-def find_shared(bucket: pa.Table) -> pa.Table:
-    """Tells each chunk which of its keys occur in more than one document."""
-    sent, several = unpacked(bucket, "keys", np.uint32), np.concatenate(unpacked(bucket, "several", bool))
-    values, place, seen = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
-    shared = seen > 1
-    shared[place[several]] = True
-    cuts = np.cumsum([len(x) for x in sent])[:-1]
-    return pa.table({"chunk": bucket["chunk"], "bucket": bucket["bucket"],
-                     "shared": pa.array([x.tobytes() for x in np.split(shared[place], cuts)], pa.binary())})
+def find_shared(gathered: int):
+    """Tells each chunk which of its keys are in one document, are shared, or are CROWDED."""
+
+    def run(bucket: pa.Table) -> pa.Table:
+        sent, spread = unpacked(bucket, "keys", np.uint32), np.concatenate(unpacked(bucket, "spread", np.uint8))
+        values, place, seen = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
+        shared = (seen > 1).astype(np.uint8)
+        shared[place[spread % 2 == 1]] = 1
+        shared[(shared == 1) & (np.bincount(place, 2.0 ** (spread // 2), len(values)) > gathered)] = CROWDED
+        cuts = np.cumsum([len(x) for x in sent])[:-1]
+        return pa.table({"chunk": bucket["chunk"], "bucket": bucket["bucket"],
+                         "shared": pa.array([x.tobytes() for x in np.split(shared[place], cuts)], pa.binary())})
+
+    return run
 
 
 def joined_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -136,13 +154,47 @@ def distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[new], which
 
 
-def shared_stretches(chunk: pa.Table, answered: pa.Table) -> tuple:
-    """The chunk's texts, its stretches with shared keys, and the distinct ones ordered by key."""
+@dataclass
+class Shared:
+    """What a chunk has to ask about: its stretches with shared keys, and the strings of crowded keys.
+
+    ``first`` and ``place`` tell the distinct stretches, ordered by key, and which of them each
+    stretch is; ``first_string`` and ``string_place`` tell the same of the strings, ordered by hash.
+    """
+
+    data: np.ndarray
+    offsets: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+    keys: np.ndarray
+    first: np.ndarray
+    place: np.ndarray
+    strings: np.ndarray
+    hashes: list[np.ndarray]
+    first_string: np.ndarray
+    string_place: np.ndarray
+
+    def first_documents(self, numbers: np.ndarray, starts: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
+        """The smallest of the chunk's documents that has each distinct stretch or string."""
+        owner = np.full(size, NOBODY)
+        np.minimum.at(owner, place, numbers[np.searchsorted(self.offsets, starts, "right") - 1])
+        return owner
+
+
+def each_string(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Where each string of the stretches starts."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
+def shared_parts(chunk: pa.Table, answered: pa.Table) -> Shared:
     data, offsets, starts, counts, keys = stretches(chunk)
-    flags = np.frombuffer(b"".join(answered.sort_by("bucket")["shared"].to_pylist()), bool)
-    kept = flags[np.unique(keys, return_inverse=True)[1]]
-    starts, counts, keys = starts[kept], counts[kept], keys[kept]
-    return data, offsets, starts, counts, keys, *distinct(keys, *content(data, starts, starts + counts + LENGTH - 1))
+    flags = np.frombuffer(b"".join(answered.sort_by("bucket")["shared"].to_pylist()), np.uint8)
+    flags = flags[np.unique(keys, return_inverse=True)[1]]
+    strings = each_string(starts[flags == CROWDED], counts[flags == CROWDED])
+    hashes = content(data, strings, strings + LENGTH)
+    starts, counts, keys = starts[flags == 1], counts[flags == 1], keys[flags == 1]
+    return Shared(data, offsets, starts, counts, keys, *distinct(keys, *content(data, starts, starts + counts + LENGTH - 1)),
+                  strings, hashes, *distinct(*hashes))
 
 
 def document_numbers(chunk: pa.Table) -> np.ndarray:
@@ -154,14 +206,19 @@ def send_stretches(buckets: int):
     """Sends each distinct shared stretch of a chunk to its bucket, with the first document that has it."""
 
     def run(chunk: pa.Table, answered: pa.Table) -> pa.Table:
-        data, offsets, starts, counts, keys, first, place = shared_stretches(chunk, answered)
-        owner = np.full(len(first), NOBODY)
-        np.minimum.at(owner, place, document_numbers(chunk)[np.searchsorted(offsets, starts, "right") - 1])
-        keys, sizes = keys[first], counts[first] + LENGTH - 1
-        rows = packed(buckets, chunk, keys, {"keys": keys, "counts": counts[first].astype(np.uint8), "owners": owner})
+        own, numbers = shared_parts(chunk, answered), document_numbers(chunk)
+        first, owner = own.first, own.first_documents(numbers, own.starts, own.place, len(own.first))
+        keys, sizes = own.keys[first], own.counts[first] + LENGTH - 1
+        rows = packed(buckets, chunk, keys, {"keys": keys, "counts": own.counts[first].astype(np.uint8), "owners": owner})
         cuts = np.cumsum([len(x) for x in rows["counts"].to_pylist()])
-        spelled, at = joined_spans(data, starts[first], sizes), np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], cuts])]
-        return rows.append_column("bytes", pa.array([spelled[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary()))
+        spelled, at = joined_spans(own.data, own.starts[first], sizes), np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], cuts])]
+        rows = rows.append_column("bytes", pa.array([spelled[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary()))
+        high, low = (x[own.first_string] for x in own.hashes)
+        owner = own.first_documents(numbers, own.strings, own.string_place, len(high))
+        dealt = packed(buckets, chunk, (high >> HALF).astype(np.uint32), {"high": high, "low": low, "string_owners": owner})
+        for name in dealt.column_names[2:]:
+            rows = rows.append_column(name, dealt[name])
+        return rows
 
     return run
 
@@ -228,6 +285,17 @@ def first_owners(texts: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> np
     return result
 
 
+def match_strings(bucket: pa.Table) -> pa.Array:
+    """Tells each chunk which of the strings it sent a smaller document of another chunk has."""
+    sent = unpacked(bucket, "string_owners", np.int64)
+    owners = np.concatenate(sent)
+    first, place = distinct(*(np.concatenate(unpacked(bucket, name, np.uint64)) for name in ("high", "low")))
+    least = np.full(len(first), NOBODY)
+    np.minimum.at(least, place, owners)
+    cuts = np.cumsum([len(x) for x in sent])[:-1]
+    return pa.array([x.tobytes() for x in np.split(least[place] < owners, cuts)], pa.binary())
+
+
 def index_bucket(bucket: pa.Table) -> pa.Table:
     """Tells each chunk, for the strings of each stretch it sent, the first document that has them."""
     sent = unpacked(bucket, "keys", np.uint32)
@@ -261,7 +329,8 @@ def index_bucket(bucket: pa.Table) -> pa.Table:
         change = np.flatnonzero(np.append(True, values[1:] != values[:-1]))[: len(values)]
         answers["lengths"].append(np.diff(np.append(change, len(values))).astype(np.uint32).tobytes())
         answers["first"].append(values[change].tobytes())
-    return pa.table({"chunk": bucket["chunk"], "bucket": bucket["bucket"]} | {k: pa.array(v, pa.binary()) for k, v in answers.items()})
+    return pa.table({"chunk": bucket["chunk"], "bucket": bucket["bucket"]} | {k: pa.array(v, pa.binary()) for k, v in answers.items()}
+                    | {"earlier": match_strings(bucket)})
 
 
 def remove_repeats(chunk: pa.Table, answered: pa.Table) -> pa.Table:
@@ -269,24 +338,29 @@ def remove_repeats(chunk: pa.Table, answered: pa.Table) -> pa.Table:
     if not chunk.num_rows:
         return pa.table({name: pa.array([], kind) for name, kind in RESULT.items()})
     flags, found = answered.filter(pc.is_valid(answered["shared"])), answered.filter(pc.is_valid(answered["first"]))
-    data, offsets, starts, counts, _, first, place = shared_stretches(chunk, flags)
+    own, numbers = shared_parts(chunk, flags), document_numbers(chunk)
+    data, offsets, counts = own.data, own.offsets, own.counts
     found = found.sort_by("bucket")
     owners = np.repeat(np.concatenate(unpacked(found, "first", np.int64)), np.concatenate(unpacked(found, "lengths", np.uint32)))
-    strings = counts[first]
-    owner = joined_spans(owners, (np.cumsum(strings) - strings)[place], counts)
-    at = np.arange(len(owner)) + np.repeat(starts - np.cumsum(counts) + counts, counts)
-    texts = np.searchsorted(offsets, starts, "right") - 1
-    earlier = at[owner < np.repeat(document_numbers(chunk)[texts], counts)]
+    strings = counts[own.first]
+    owner = joined_spans(owners, (np.cumsum(strings) - strings)[own.place], counts)
+    texts = np.searchsorted(offsets, own.starts, "right") - 1
+    earlier = each_string(own.starts, counts)[owner < np.repeat(numbers[texts], counts)]
+    # A string of a crowded key goes if another chunk or this one has it in a smaller document.
+    elsewhere = np.concatenate(unpacked(found, "earlier", bool))[own.string_place]
+    here = own.first_documents(numbers, own.strings, own.string_place, len(own.first_string))[own.string_place]
+    texts = np.searchsorted(offsets, own.strings, "right") - 1
+    earlier = np.concatenate([earlier, own.strings[elsewhere | (here < numbers[texts])]])
     depth = np.zeros(len(data) + 1, np.int32)
     np.add.at(depth, earlier, 1)
     np.add.at(depth, earlier + LENGTH, -1)
     gone = np.cumsum(depth[:-1]) > 0
     rows = []
     for start, end in zip(offsets, offsets[1:]):
-        own = gone[start:end]
-        runs = np.count_nonzero(own[1:] & ~own[:-1]) + int(own[:1].sum())
-        left = data[start:end][~own].tobytes() if runs else data[start:end].tobytes()
-        rows.append((end - start, np.count_nonzero(own), runs, hashlib.sha256(left).hexdigest(), left))
+        cut_out = gone[start:end]
+        runs = np.count_nonzero(cut_out[1:] & ~cut_out[:-1]) + int(cut_out[:1].sum())
+        left = data[start:end][~cut_out].tobytes() if runs else data[start:end].tobytes()
+        rows.append((end - start, np.count_nonzero(cut_out), runs, hashlib.sha256(left).hexdigest(), left))
     columns = [chunk["doc_id"], *(pa.array(x, kind) for x, kind in zip(zip(*rows), list(RESULT.values())[1:]))]
     return pa.table(dict(zip(RESULT, columns)))
 
@@ -295,23 +369,26 @@ RESULT = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(),
           "kept_sha256": pa.string(), "kept": pa.binary()}
 
 
-def remove_repeated_passages(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", chunks: int | None = None) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", chunks: int | None = None,
+                             gathered: int = GATHERED) -> DataFrame:
     """Every document without the bytes covered by a 50-byte string that also starts in a smaller one.
 
     Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes), kept_sha256 and ``kept``,
     the bytes that are left (a cut may split a character). Null and empty texts have no bytes.
     Rows with one id do not remove each other's text; a null id counts as the largest. ``chunks``
-    bounds memory as in the language model: by default one for each shuffle partition.
+    bounds memory as in the language model: by default one for each shuffle partition. Up to about
+    ``gathered`` stretches of one key are indexed together; it changes the work, not the result.
     """
     chunks = chunks or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"),
         F.pmod(F.xxhash64(doc_id, text), F.lit(chunks)).cast("int").alias("chunk"))
-    keys = rows.groupBy("chunk").applyInArrow(send_keys(chunks), "bucket int, chunk int, keys binary, several binary")
-    shared = keys.groupBy("bucket").applyInArrow(find_shared, "chunk int, bucket int, shared binary")
+    keys = rows.groupBy("chunk").applyInArrow(send_keys(chunks), "bucket int, chunk int, keys binary, spread binary")
+    shared = keys.groupBy("bucket").applyInArrow(find_shared(gathered), "chunk int, bucket int, shared binary")
     sent = rows.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
-        send_stretches(chunks), "bucket int, chunk int, keys binary, counts binary, owners binary, bytes binary")
-    found = sent.groupBy("bucket").applyInArrow(index_bucket, "chunk int, bucket int, lengths binary, first binary")
+        send_stretches(chunks), "bucket int, chunk int, keys binary, counts binary, owners binary, bytes binary, "
+        "high binary, low binary, string_owners binary")
+    found = sent.groupBy("bucket").applyInArrow(index_bucket, "chunk int, bucket int, lengths binary, first binary, earlier binary")
     answers = shared.unionByName(found, allowMissingColumns=True)
     return rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         remove_repeats, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

@@ -87,7 +87,8 @@ def test_one_document_of_each_group_stays(documents):
     assert left.where("doc_id <> component_id").count() == 0
 
 
-def test_repeated_passages_equal_a_scan_of_all_strings(documents, rows):
+@pytest.mark.parametrize("gathered", [run_index.GATHERED, 20, 0])
+def test_repeated_passages_equal_a_scan_of_all_strings(documents, rows, gathered):
     ids = [float("inf") if row[0] is None else row[0] for row in rows]
     texts, first = [(row[1] or "").encode() for row in rows], {}
     for own, text in zip(ids, texts):
@@ -100,10 +101,26 @@ def test_repeated_passages_equal_a_scan_of_all_strings(documents, rows):
             if first[text[i : i + 50]] < own:
                 gone[i : i + 50] = True
         expected[own, len(text), int(gone.sum()), bytes(x for x, cut in zip(text, gone) if not cut)] += 1
-    found = run_index.remove_repeated_passages(documents, chunks=5).collect()
+    found = run_index.remove_repeated_passages(documents, chunks=5, gathered=gathered).collect()
     assert Counter((float("inf") if r.doc_id is None else r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in found) == expected
 
 
+def test_no_task_gathers_a_line_that_many_texts_share():
+    """Made-up texts that have one line in common, with other words around it in each."""
+    import pyarrow as pa
+
+    rnd, buckets = np.random.default_rng(2), 8
+    say = lambda: rnd.integers(97, 123, 40, np.uint8).tobytes().decode()
+    texts = [say() + "all rights reserved by the makers of this page" + say() for _ in range(12_000)]
+    chunks = [pa.table({"chunk": pa.array([i] * 6000, pa.int32()), "doc_id": range(6000 * i, 6000 * i + 6000),
+                        "text": texts[6000 * i : 6000 * i + 6000]}) for i in range(2)]
+    deal = lambda tables: [pa.concat_tables(tables).filter(pa.compute.equal(pa.concat_tables(tables)["bucket"], i)) for i in range(buckets)]
+    flags = pa.concat_tables([run_index.find_shared(1000)(x) for x in deal([run_index.send_keys(buckets)(x) for x in chunks])])
+    sent = deal([run_index.send_stretches(buckets)(x, flags.filter(pa.compute.equal(flags["chunk"], i))) for i, x in enumerate(chunks)])
+    sizes = [sum(x[name].combine_chunks().nbytes for name in x.column_names) for x in sent]
+    assert max(sizes) < 1.5 * sum(sizes) / buckets
+
+
 def test_different_passages_with_alike_hashes_stay(spark):
     """Made-up texts of 50 letters around one passage, of which two agree in half of their hash."""
     rnd = np.random.default_rng(5)
