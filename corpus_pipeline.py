@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quizlake.llm.decontamination import find_benchmark_passages
+from quizlake.llm.decontamination import WINDOW, find_benchmark_passages
 from quizlake.llm.jobs import table
 from quizlake.llm.mixing import mix_sources
 from quizlake.llm.setsketch import drop_near_duplicates
@@ -33,8 +33,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no ten-word passage of a benchmark item."""
-    return find_benchmark_passages(docs, table(spark, sf_dir, "benchmark")).where("n_hit = 0").select(docs.columns)
+    """Documents that hold no ten-word passage of a benchmark item; shorter items are no evidence."""
+    found = find_benchmark_passages(docs, table(spark, sf_dir, "benchmark"), least_words=WINDOW)
+    return found.where("n_hit = 0").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

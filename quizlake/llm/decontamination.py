@@ -52,12 +52,12 @@ class Patterns:
         return min(2, self.length)
 
 
-def build_patterns(items: list[tuple[int | None, str | None]], window: int = WINDOW) -> list[Patterns]:
-    """Patterns of the items, one group for each length; items without words have none."""
+def build_patterns(items: list[tuple[int | None, str | None]], window: int = WINDOW, least: int = 1) -> list[Patterns]:
+    """Patterns of the items, one group for each length; items of fewer than ``least`` words have none."""
     words = split_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
     hashes, counts = words.hashes(), words.counts()
     groups = []
-    for length in sorted(set(np.minimum(counts[counts > 0], window).tolist())):
+    for length in sorted(set(np.minimum(counts[counts >= least], window).tolist())):
         owners: dict[bytes, set] = {}
         for i in np.flatnonzero(np.minimum(counts, window) == length):
             own = hashes[words.offsets[i] : words.offsets[i + 1]]
@@ -107,14 +107,15 @@ def occurrences(words: Words, patterns: Patterns) -> tuple[np.ndarray, np.ndarra
 
 def find_benchmark_passages(
     documents: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = BLOCK_BYTES, least_words: int = 1,
 ) -> DataFrame:
     """``documents`` with the benchmark passages found in each whole text.
 
     Adds ``n_words``, ``hit_runs`` (first word and word after the last, in turn, of each stretch
     inside occurrences), ``n_hit`` (words in them) and ``items`` (distinct ids of items found).
     Null and empty texts have no words; items without an id count as hits but are not named;
-    without items nothing is found. A benchmark beyond ``block_bytes`` is searched for in several
+    without items nothing is found. Items of fewer than ``least_words`` words are not searched for: so
+    few words also occur in texts that never saw the item. A benchmark beyond ``block_bytes`` is searched for in several
     passes, between which the documents are checkpointed, so a task holds one block at a time.
     """
     spark = documents.sparkSession
@@ -124,7 +125,7 @@ def find_benchmark_passages(
     out = documents.withColumns({"hit_runs": F.array().cast("array<long>"), "items": F.array().cast("array<long>")})
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        shared = spark.sparkContext.broadcast(build_patterns([tuple(row) for row in part.collect()]))
+        shared = spark.sparkContext.broadcast(build_patterns([tuple(row) for row in part.collect()], least=least_words))
 
         def compute(rows: pa.RecordBatch, shared=shared) -> list:
             words = split_words(rows[text], ALPHANUMERIC)

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quizlake.llm import chat, decontamination, html_blocks, language_model, mixing, quality, run_index, setsketch, token_files, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words long, score string, size long"
@@ -167,6 +168,15 @@ def test_benchmark_passages_equal_a_scan_of_all_windows(spark, documents, rows,
     assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in found) == expected
 
 
+def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    """Made-up items: a name, and a question of eleven words."""
+    question = "which river runs through the old town below the stone bridge"
+    spark.createDataFrame([(1, "Paris"), (2, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [(1, "We went to Paris in May. Paris was warm."), (2, f"Quiz: {question}?"), (3, "Nothing"), (4, "paris " * 12)]
+    kept = corpus_pipeline.without_benchmark(spark, spark.createDataFrame(texts, "doc_id long, text string"), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
+
+
 def test_quality_counts_equal_plain_python(documents, rows):
     expected = Counter()
     for row in rows:
