@@ -19,6 +19,8 @@ from quizlake.plans.storage import new_run_dir, saved
 
 #: Documents with this toxicity score or a higher one are dropped.
 TOXIC = 0.5
+#: Columns that carry the order of the mix to the token files.
+MIX_ORDER = ("mix_shard", "mix_place")
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,12 +42,12 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents dropped or repeated so that the sources have their target weights, in mixed order."""
-    return mix_sources(docs)
+    return mix_sources(docs, MIX_ORDER)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Writes the token files and returns what they hold of each document."""
-    return read_token_files(write_token_files(docs, new_run_dir(spark, "corpus_tokens"), default_tokenizer()))
+    """Writes the token files in the order of the mix and returns what they hold of each document."""
+    return read_token_files(write_token_files(docs, new_run_dir(spark, "corpus_tokens"), default_tokenizer(), order=MIX_ORDER))
 
 
 STAGES = [

@@ -71,7 +71,7 @@ def split_quotas(quotas: np.ndarray, shards: int, random: np.random.Generator) -
 
 @dataclass
 class Mix:
-    """Documents with ``size``, ``source_size``, ``target`` and ``copies``, and the shard of each copy."""
+    """Documents with ``size``, ``source_size``, ``target`` and ``copies``, and each ``copy`` with its ``shard``."""
 
     documents: DataFrame
     placed: DataFrame
@@ -115,13 +115,20 @@ def plan_mix(
                                     "target": targets[number], "shards": [x.tolist() for x in np.split(places[order], cuts)]}))
     table = spark.createDataFrame(pd.concat(blocks), "source_key string, block long, source_size long, target double, shards array<int>")
     joined = sized.join(table, ["source_key", "block"]).withColumn("copies", F.size("shards"))
-    return Mix(joined.drop("source_key", "block", "shards"), joined.select("*", F.explode("shards").alias("shard")))
+    return Mix(joined.drop("source_key", "block", "shards"), joined.select("*", F.posexplode("shards").alias("copy", "shard")))
 
 
-def mix_sources(documents: DataFrame, **options) -> DataFrame:
+def deal_copies(placed: DataFrame, shards: int, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """The copies of a mix in order of their shard, and there of their ``place``, which a hash draws."""
+    drawn = placed.withColumn("place", F.xxhash64("shard", doc_id, text, "copy"))
+    return drawn.repartitionByRange(shards, "shard", "place").sortWithinPartitions("shard", "place")
+
+
+def mix_sources(documents: DataFrame, order: tuple[str, str] | None = None, **options) -> DataFrame:
     """The mixed corpus: ``documents`` with rows dropped or repeated, one partition for each shard.
 
-    Within a shard rows are in an order drawn by hash. Options are those of ``plan_mix``.
+    Within a shard rows are in an order drawn by hash. ``order`` names two columns to add, the shard
+    and the place in it, by which later steps find this order again. Options are those of ``plan_mix``.
     """
     columns = documents.columns
     own = documents.select(*[F.col(f"`{name}`").alias(f"column_{i}") for i, name in enumerate(columns)])
@@ -129,6 +136,6 @@ def mix_sources(documents: DataFrame, **options) -> DataFrame:
              for role, role_default in (("text", "text"), ("source", "source"), ("doc_id", "doc_id"))}
     shards = options.get("shards") or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = plan_mix(own, **names, **options | {"shards": shards}).placed
-    order = F.xxhash64("shard", names["doc_id"], names["text"])
-    dealt = placed.repartitionByRange(shards, "shard", order).sortWithinPartitions("shard", order)
-    return dealt.select(*[F.col(f"column_{i}").alias(name) for i, name in enumerate(columns)])
+    dealt = deal_copies(placed, shards, names["text"], names["doc_id"])
+    added = [F.col(own).alias(name) for own, name in zip(("shard", "place"), order or ())]
+    return dealt.select(*[F.col(f"column_{i}").alias(name) for i, name in enumerate(columns)], *added)

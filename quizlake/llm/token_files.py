@@ -1,6 +1,6 @@
 """Token ids of a corpus in Arrow files of equal-length sequences.
 
-Documents are tokenized and written in the order of their ids, end to end. Each task writes one
+Documents are tokenized and written end to end, in the order of their ids or a given one. Each task writes one
 shard: an Arrow file whose batches hold fixed-size lists (``ids`` and ``mask``), so sequence i of a
 batch is a slice of one buffer that can be mapped without copying, and an Arrow file that says
 which tokens belong to which document. A table of the shards names the files that count; files
@@ -102,21 +102,24 @@ def sequences(ids: np.ndarray, length: int) -> pa.RecordBatch:
 
 def write_token_files(
     documents: DataFrame, folder: str, tokenizer: str, end_id: int = 1, text: str = "text", doc_id: str = "doc_id",
-    length: int = SEQUENCE_LENGTH, shards: int | None = None,
+    length: int = SEQUENCE_LENGTH, shards: int | None = None, order: tuple[str, ...] = (),
 ) -> DataFrame:
     """Writes all documents as token files below ``folder`` and returns the table of shards.
 
     ``folder`` is an absolute path or URI that all executors and the driver share. ``end_id``
     follows each document; null and empty texts have only that. Documents go in ascending order
-    of ``doc_id`` (null first), then of their text, so repeated rows stay side by side. Returns
+    of the columns ``order``, by default of ``doc_id`` (null first), then of a hash of their text.
+    Returns
     shard, path, index_path, n_documents and n_tokens; an empty table has no shards.
     """
     spark = documents.sparkSession
     run_folder = f"{folder.rstrip('/')}/tokens-{uuid.uuid4().hex}"
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    # Documents of one id, however many, are told apart by a hash of their text.
-    rows = rows.withColumn("tie", F.xxhash64("text")).repartitionByRange(shards, "doc_id", "tie")
+    by = [F.col(name) for name in order] or [F.col(doc_id).cast("long")]
+    # Documents of one place, however many, are told apart by a hash of their text.
+    by = {f"order_{i}": key for i, key in enumerate([*by, F.xxhash64(F.col(text).cast("string"))])}
+    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"),
+                            *[key.alias(name) for name, key in by.items()]).repartitionByRange(shards, *by)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = TaskContext.get()
@@ -148,7 +151,7 @@ def write_token_files(
                 "shard": pa.array([context.partitionId()], pa.int32()), "path": [f"{name}.arrow"],
                 "index_path": [f"{name}.documents.arrow"], "n_documents": [documents], "n_tokens": [total]})
 
-    written = rows.sortWithinPartitions("doc_id", "tie").select("doc_id", "text").mapInArrow(
+    written = rows.sortWithinPartitions(*by).select("doc_id", "text").mapInArrow(
         run, "shard int, path string, index_path string, n_documents long, n_tokens long")
     written.write.parquet(f"{run_folder}/shards")
     table = spark.read.parquet(f"{run_folder}/shards")

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quizlake.llm import chat, decontamination, html_blocks, language_model, mixing, quality, run_index, setsketch, token_files, toxicity
+from quizlake.plans.storage import saved
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words long, score string, size long"
 SPACED, ALPHANUMERIC = r"[^\x20\x09-\x0D]+", r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -233,6 +234,16 @@ def test_mix_meets_targets_and_reruns_agree(documents):
     assert sorted(map(str, mixed.collect())) == sorted(map(str, mixing.mix_sources(documents, shards=4).collect()))
 
 
+def test_token_files_keep_the_order_of_the_mix(spark, tmp_path):
+    """Made-up documents, of which those of the smaller source are repeated."""
+    documents = spark.range(600).selectExpr("id AS doc_id", "concat('text number ', id) AS text", "if(id < 60, 'b', 'a') AS source")
+    mixed = saved(corpus_pipeline.mixed(spark, documents, ""), f"{tmp_path}/mixed")
+    expected = [r.doc_id for r in mixed.orderBy("mix_shard", "mix_place").collect()]
+    found = [r.doc_id for r in corpus_pipeline.tokenized(spark, mixed, "").orderBy("start").collect()]
+    assert found == expected and max(Counter(found).values()) == 3
+    assert sum(a == b for a, b in zip(found, found[1:])) < 5
+
+
 def test_shares_and_quotas():
     assert mixing.share_targets(np.array([10, 100, 100]), np.array([1.0, 1, 1])).tolist() == [30, 90, 90]
     parts = mixing.split_quotas(np.array([5, 90, 0]), 7, np.random.default_rng(1))
