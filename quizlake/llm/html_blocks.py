@@ -38,7 +38,8 @@ CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"
                   "th": {"td", "th"}, "option": {"option"}}
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|textarea|svg|math|object)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/>])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    r"|<(script|style|noscript|template|title|textarea|svg)(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][\w:-]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z!?][^>]*+(?:>|\Z)"
     r"|(?P<text>[^<]++|<)", re.DOTALL | re.IGNORECASE)

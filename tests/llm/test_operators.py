@@ -308,6 +308,16 @@ def test_main_text_of_made_up_pages(spark):
     assert found[1] == "Tea & milk\nFirst part.\nSecond part." and found[2] == found[3] == ""
 
 
+@pytest.mark.parametrize("inside, texts", [
+    ("<svg class='x' />", ["before after"]), ("<svg/>", ["before after"]), ("<svg-icon></svg-icon>", ["before after"]),
+    ("<title-bar>bar</title-bar>", ["before bar after"]), ("<svg a='/'><text>drawn</text></svg>", ["before after"]),
+    ("<math><mi>x</mi></math>", ["before x after"]), ("<math/>", ["before after"]),
+    ("<object data=a>instead</object>", ["before instead after"]), ("<script>var a</script>", ["before after"])])
+def test_only_elements_without_text_are_skipped(inside, texts):
+    """Made-up pages."""
+    assert [text for text, *_ in html_blocks.page_blocks(f"<p>before {inside} after</p><p>end</p>")] == [*texts, "end"]
+
+
 def test_empty_tables(spark, empty, tmp_path):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     folder = f"file://{tmp_path}"
