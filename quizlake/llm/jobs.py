@@ -14,13 +14,13 @@ from quizlake.llm.chat import conversation_digests, format_conversations
 from quizlake.llm.decontamination import find_benchmark_passages
 from quizlake.llm.html_blocks import extract_main_text
 from quizlake.llm.language_model import score_texts
-from quizlake.llm.mixing import plan_mix
+from quizlake.llm.mixing import deal_copies, plan_mix
 from quizlake.llm.quality import judge_quality
 from quizlake.llm.run_index import remove_repeated_passages
 from quizlake.llm.setsketch import near_duplicate_groups
 from quizlake.llm.token_files import default_tokenizer, read_token_files, write_token_files
 from quizlake.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
-from quizlake.plans.storage import new_run_dir
+from quizlake.plans.storage import new_run_dir, saved
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -44,9 +44,19 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many words the weighted mix takes from every document, with the target of its source."""
-    documents = plan_mix(table(spark, base_dir, "documents").select("doc_id", "text", "source")).documents
-    return documents.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    """How many words of every document the written mix holds, with the target of its source."""
+    mix = plan_mix(table(spark, base_dir, "documents").select("doc_id", "text", "source"))
+    dealt = deal_copies(mix.placed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    mixed = saved(dealt.select("doc_id", "text", "source", "shard", "place"), new_run_dir(spark, "mixed_sources"))
+    same = ["doc_id", "source", F.xxhash64("text").alias("content")]
+    given = mix.documents.select(*same, "size", "source_size", "target", F.lit(1).alias("given"), F.lit(0).alias("copies"))
+    counted = given.unionByName(mixed.select(*same, F.lit(0).alias("given"), F.lit(1).alias("copies")), allowMissingColumns=True)
+    totals = counted.groupBy("doc_id", "source", "content").agg(
+        *[F.max(name).alias(name) for name in ("size", "source_size", "target")], *[F.sum(name).alias(name) for name in ("given", "copies")])
+    # Equal rows share their copies, so that the words add up to those of the mix.
+    rows = totals.withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), "given")))
+    taken = F.expr("size * (copies div given + if(number <= copies % given, 1, 0))")
+    return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from quizlake.llm import chat, decontamination, html_blocks, language_model, mixing, quality, run_index, setsketch, token_files, toxicity
+from quizlake.llm import chat, decontamination, html_blocks, jobs, language_model, mixing, quality, run_index, setsketch, token_files, toxicity
 from quizlake.plans.storage import saved
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words long, score string, size long"
@@ -244,6 +244,16 @@ def test_token_files_keep_the_order_of_the_mix(spark, tmp_path):
     assert sum(a == b for a, b in zip(found, found[1:])) < 5
 
 
+def test_words_taken_are_those_of_the_written_mix(spark, documents, tmp_path, monkeypatch):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    plan = mixing.plan_mix(documents.select("doc_id", "text", "source"))
+    expected = Counter((r.doc_id, r.size, r.size * r.copies) for r in plan.documents.collect())
+    taken = lambda: Counter((r.doc_id, r.size, r.taken) for r in jobs.mixed_sources(spark, str(tmp_path)).collect())
+    assert taken() == expected
+    monkeypatch.setattr(jobs, "plan_mix", lambda docs: mixing.Mix(plan.documents, plan.placed.where("copy < 0")))
+    assert {words for _, _, words in taken()} == {0}
+
+
 def test_shares_and_quotas():
     assert mixing.share_targets(np.array([10, 100, 100]), np.array([1.0, 1, 1])).tolist() == [30, 90, 90]
     parts = mixing.split_quotas(np.array([5, 90, 0]), 7, np.random.default_rng(1))
