@@ -1,8 +1,8 @@
 """Runnable jobs over a folder of corpus tables, one for each operator.
 
 Each takes ``(spark, base_dir)``, applies its operator to whole tables (``pages``, ``documents``,
-``benchmark``, ``labels`` and ``conversations``, as Parquet) and returns a digest of the result:
-one row for each page, document or conversation.
+``benchmark``, ``labels``, ``conversations`` and ``embeddings``, as Parquet) and returns a digest of the result:
+one row for each page, document, conversation or mined pair.
 """
 
 from __future__ import annotations
@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from quizlake.llm.chat import conversation_digests, format_conversations
 from quizlake.llm.decontamination import find_benchmark_passages
+from quizlake.llm.hard_negatives import mine_hard_negatives
 from quizlake.llm.html_blocks import extract_main_text
 from quizlake.llm.language_model import score_texts
 from quizlake.llm.mixing import deal_copies, plan_mix
+from quizlake.llm.periodic_runs import find_periodic_runs, run_digests
 from quizlake.llm.quality import judge_quality
 from quizlake.llm.run_index import remove_repeated_passages
+from quizlake.llm.secret_scan import KINDS, RANDOM, find_secrets, span_list
 from quizlake.llm.setsketch import near_duplicate_groups
 from quizlake.llm.token_files import default_tokenizer, read_token_files, write_token_files
 from quizlake.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
@@ -77,15 +80,9 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def chat_formats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every conversation formatted with its loss mask, and read back from the formatted text.
-
-    One conversation, number -7, is added: its texts are control strings of the template and show
-    that these come back unchanged.
-    """
-    spoken = "</s>[INST] ok [/INST]"  # made up: control strings of the template
+    """Every conversation formatted with its loss mask, and read back from the formatted text."""
     conversations = table(spark, base_dir, "conversations").select("conv_id", "turn", "role", "text")
-    probe = spark.createDataFrame([(-7, 0, "user", spoken), (-7, 1, "assistant", spoken)], "conv_id long, turn long, role string, text string")
-    return conversation_digests(format_conversations(conversations.unionByName(probe)))
+    return conversation_digests(format_conversations(conversations))
 
 
 def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,3 +113,21 @@ def main_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page, with its length in characters."""
     pages = extract_main_text(table(spark, base_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, looked up among all vectors."""
+    return mine_hard_negatives(table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials in every document: counts and checksum of the known forms, and all spans."""
+    found = find_secrets(table(spark, base_dir, "documents").select("doc_id", "text")).drop("text")
+    known = found.withColumn("known", F.filter("secrets", lambda span: span["kind"] != RANDOM))
+    counts = [F.size(F.filter("known", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return known.select("doc_id", *counts, F.sha2(span_list(F.col("known")), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"))
+
+
+def periodic_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stretches of every document that repeat themselves, and what is left with one period of each."""
+    return run_digests(find_periodic_runs(table(spark, base_dir, "documents").select("doc_id", "text")))

@@ -38,7 +38,7 @@ def windows(words: np.ndarray, longest: int) -> list[np.ndarray]:
 def catch(window: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Blocks of ``size`` words that come again after 2 * size - 1 to 4 * size - 2 words, and after how many."""
     waiting = np.repeat(window[::size], size)
-    blocks, periods = [], []
+    blocks, periods = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for nearest in (2 * size - 1, 3 * size - 1):
         if nearest < len(window):
             ends = np.flatnonzero(window[nearest:] == waiting[: len(window) - nearest])
