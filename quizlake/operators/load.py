@@ -9,6 +9,8 @@ records in staging. All of it is expressed as column expressions, one aggregate
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,8 +93,8 @@ def drain_outcomes(classified: DataFrame) -> DataFrame:
     return classified.select("key", "kind", "status", "reason")
 
 
-def conform_answers(classified: DataFrame) -> DataFrame:
-    """Loaded staged answers as typed warehouse columns, with their ``key`` and ``seq``.
+def conform_answers(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Loaded staged answers as typed warehouse columns, with their ``key``, ``seq`` and the columns ``keep``.
 
     ``question_id`` comes from the hash (not the key), the integers and the time are the parsed
     values, and the chosen option and the student name are the field texts unchanged.
@@ -106,6 +108,7 @@ def conform_answers(classified: DataFrame) -> DataFrame:
         F.col("p_datahora").alias("datahora"),
         field(F.col("fields"), "usuario").alias("usuario"),
         F.col("p_nro_tentativa").alias("nro_tentativa"),
+        *keep,
     )
 
 

@@ -47,7 +47,7 @@ HOT_KEY_OPS = 1_000_000
 _OPS = ("seq", "position", "method", "route", "kind", "prefix", "key", "valid", "hash", "value")
 
 
-def _ops(requests: DataFrame) -> DataFrame:
+def operations(requests: DataFrame) -> DataFrame:
     """One row per operation with ``kind`` create/update/delete/get/clear/list/health/other."""
     meta = requests.select("seq", "method", "route")
 
@@ -102,7 +102,7 @@ def _ops(requests: DataFrame) -> DataFrame:
 
 def apply_api_requests(requests: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replay every request in order: ``(final_store, outcomes)``."""
-    ops = _ops(requests)
+    ops = operations(requests)
     initial = staged.select(
         "key", F.col("fields").alias("initial_fields"), F.col("seq").alias("initial_seq"),
         (F.size("fields") > 0).alias("initial_exists"),

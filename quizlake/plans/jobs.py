@@ -23,6 +23,7 @@ from quizlake.operators import (
     keyed,
     load,
     models,
+    nightly,
     replay,
     reports,
 )
@@ -353,6 +354,30 @@ def ingest_requests_to_warehouse(
     return appended
 
 
+def replay_nightly_loads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the request log with a loader pass after each night, into one growing warehouse.
+
+    Writes the answers that each pass appends, the question table and the staging store after the last
+    pass, and the rejected records. Returns the appended answers with ``after_seq``, the last request
+    before their pass. A pass loads at the time of that request, so a replay into the same ``out_dir``
+    writes the same rows again.
+    """
+    out = out_dir or new_run_dir(spark, "replay_nightly_loads")
+    questions, answers = _qa(spark, base_dir)
+    passes = nightly.replay_nightly_loads(*_store(spark, base_dir), new_run_dir(spark, "nightly_steps"))
+    rows = load.conform_answers(passes.loaded.withColumn("seq", F.col("number")), ["after_seq", "loaded_at"])
+    last = answers.agg(F.max("id")).scalar()
+    appended = rows.withColumns({"id": F.coalesce(last, F.lit(0)) + F.col("seq"), "criado_em": F.col("loaded_at")}).select(
+        "key", *load.ANSWER_COLUMNS, "after_seq")
+    # As many files for a night as its rows need.
+    write_table(appended.hint("rebalance", "after_seq"), f"{out}/answers", ["after_seq"])
+    write_table(load.upsert_questions(nightly.newest_questions(passes.loaded), questions, F.col("loaded_at")), f"{out}/questions")
+    write_table(passes.rejected.select("after_seq", "key", "kind", "reason", "fields"), f"{out}/rejects")
+    write_table(passes.staging, f"{out}/staging")
+    written = spark.read.schema(appended.schema).parquet(f"{out}/answers")
+    return written.select("after_seq", "key", *load.ANSWER_COLUMNS)
+
+
 # --- analytics ----------------------------------------------------------------------------
 
 
