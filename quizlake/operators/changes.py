@@ -8,8 +8,13 @@ latest change is a deletion or an expiry.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quizlake.functions.exprs import key_prefix
 
@@ -52,3 +57,37 @@ def change_counts(changes: DataFrame, minutes: int = 10) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("changes"))
         .select(F.col("w.start").alias("window_start"), "event", "prefix", "changes")
     )
+
+
+HISTORY_LOG = "seq long, key string, event string, value string, changed_at timestamp_ntz, ends boolean, ended_seq long"
+LAST_CHANGE = "seq long, open boolean"
+
+
+def link_changes(key: tuple[str], changes: Iterator[pd.DataFrame], last: GroupState) -> Iterator[pd.DataFrame]:
+    """A key's next changes, each with the change before it and whether that one's value ends here.
+
+    The state holds the key's last change, so a copy that is delivered later adds nothing.
+    """
+    seq, is_open = last.get if last.exists else (0, False)
+    rows = pd.concat(list(changes)).drop_duplicates("seq").sort_values("seq")
+    rows = rows[rows["seq"] > seq] if last.exists else rows
+    if rows.empty:
+        return
+    opens = ~rows["event"].isin(TOMBSTONES).to_numpy()
+    last.update((int(rows["seq"].iloc[-1]), bool(opens[-1])))
+    linked = rows.assign(ends=np.append(is_open, opens[:-1]), ended_seq=np.append(seq, rows["seq"].to_numpy()[:-1]))
+    yield linked[[column.split()[0] for column in HISTORY_LOG.split(", ")]]
+
+
+def log_history(changes: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFrame:
+    """The linked changes of watched keys, from a stream of changes in order of ``seq``."""
+    watched = changes.where(F.col("key").startswith(prefix))
+    return watched.groupBy("key").applyInPandasWithState(
+        link_changes, HISTORY_LOG, LAST_CHANGE, "append", GroupStateTimeout.NoTimeout)
+
+
+def history(log: DataFrame) -> DataFrame:
+    """Every value that a watched key has had, with the span in which it was current."""
+    ends = log.where("ends").select(F.col("ended_seq").alias("seq"), F.col("changed_at").alias("valid_to"), F.col("event").alias("ended_by"))
+    values = log.where(~F.col("event").isin(*TOMBSTONES)).select("seq", "key", "value", F.col("changed_at").alias("valid_from"))
+    return values.join(ends, "seq", "left")

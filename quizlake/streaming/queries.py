@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quizlake.functions.exprs import is_correct
-from quizlake.operators import changes, keyed, load
-from quizlake.plans.storage import new_run_dir, open_table, write_table
+from quizlake.operators import analytics, changes, keyed, load
+from quizlake.operators.sequence import running_before
+from quizlake.plans.storage import new_run_dir, open_table, saved, write_table
 from quizlake.sources.tables import (
     ANSWERS,
     KEY_CHANGES,
@@ -43,6 +44,12 @@ from quizlake.streaming.runner import (
 # answer at exactly its gap.
 SESSION_GAP = "30 minutes"
 
+# Answers that come later than this after younger ones are left out of the sessions.
+LATENESS = "24 hours"
+SESSIONS = f"usuario string, session_start timestamp_ntz, session_end timestamp_ntz, answers bigint, questions bigint, {BATCH} bigint"
+OPEN_ANSWERS = f"id bigint, usuario string, question_id bigint, datahora timestamp_ntz, {BATCH} bigint"
+LATEST = f"datahora timestamp_ntz, {BATCH} bigint"
+
 LOADED_ANSWERS = (
     "key string, id bigint, question_id int, alternativa_escolhida string, datahora timestamp_ntz, "
     "usuario string, nro_tentativa int, criado_em timestamp_ntz, load_batch bigint"
@@ -105,6 +112,21 @@ def stream_change_counts(
     return latest_snapshot(spark, f"{out}/counts")
 
 
+def stream_person_history(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None,
+    trigger: str | None = None, max_files: int | None = None,
+) -> DataFrame:
+    """Keep the history of watched keys: every value, and the span in which it was current.
+
+    The state store holds the last change of each key. A change is logged when it comes, with the change
+    whose value it ends, so nothing written is ever rewritten.
+    """
+    out = _out(spark, "stream_person_history", out_dir)
+    log = changes.log_history(read_stream(spark, table_path(base_dir, KEY_CHANGES), max_files))
+    run(lambda: log.writeStream.format("parquet").option("path", f"{out}/log"), f"{out}/_checkpoint", trigger)
+    return changes.history(spark.read.schema(changes.HISTORY_LOG).parquet(f"{out}/log"))
+
+
 # --- loaded answers -------------------------------------------------------------------------
 
 
@@ -198,6 +220,55 @@ def stream_session_activity(
     return latest_snapshot(spark, f"{out}/sessions")
 
 
+def stream_session_activity_late(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None,
+    trigger: str | None = None, max_files: int | None = None,
+) -> DataFrame:
+    """Study sessions of answers that arrive at most 24 hours late; finished sessions are forgotten.
+
+    An answer is left out when an answer loaded before it is more than 24 hours younger. That is judged
+    row by row in load order, so batch borders change nothing. Each batch joins its answers with those of
+    the sessions still open, writes the sessions that no answer in time can reach any more, and keeps
+    the answers of the others for the next batch.
+    """
+    out = _out(spark, "stream_session_activity_late", out_dir)
+    open_table(spark, f"{out}/sessions", SESSIONS, BATCH)
+    open_table(spark, f"{out}/open", OPEN_ANSWERS, BATCH)
+    open_table(spark, f"{out}/latest", LATEST, BATCH)
+
+    def newest(before: int | None = None) -> tuple[DataFrame, datetime | None]:
+        """Answers of open sessions after the last batch, and the latest answer time seen by then."""
+        marks = spark.read.schema(LATEST).parquet(f"{out}/latest")
+        last = marks.where(F.col(BATCH) < before if before is not None else F.lit(True)).orderBy(F.desc(BATCH)).first()
+        kept = spark.read.schema(OPEN_ANSWERS).parquet(f"{out}/open")
+        return kept.where(F.col(BATCH) == (last[BATCH] if last else -1)).drop(BATCH), last and last["datahora"]
+
+    def close_sessions(batch: DataFrame, batch_id: int) -> None:
+        number = F.lit(batch_id).cast("long")
+        kept, seen = newest(batch_id)
+        seen = F.lit(seen).cast("timestamp_ntz")
+        rows = batch.select("id", "usuario", "question_id", "datahora", "criado_em")
+        judged = running_before(rows, [("criado_em", False, False), ("id", False, False)], {"earlier": ("datahora", "max")})
+        limit = F.greatest("earlier", seen) - F.expr(f"INTERVAL {LATENESS}")
+        in_time = judged.where(F.col("usuario").isNotNull() & F.col("datahora").isNotNull() & (limit.isNull() | (F.col("datahora") >= limit)))
+        numbered = saved(analytics.number_sessions(kept.unionByName(in_time.select(*kept.columns))), new_run_dir(spark, "open_sessions"))
+        latest = batch.agg(F.greatest(F.max("datahora"), seen).alias("datahora"))
+        reachable = latest.select((F.col("datahora") - F.expr(f"INTERVAL {LATENESS}") - F.expr(f"INTERVAL {SESSION_GAP}"))).scalar()
+        ends = numbered.groupBy("usuario", "session_no").agg(F.max("datahora").alias("end"))
+        done = ends.where(F.col("end") < reachable).drop("end")
+        finished = numbered.join(done, ["usuario", "session_no"], "left_semi")
+        write_table(analytics.session_table(finished).withColumn(BATCH, number), f"{out}/sessions", [BATCH])
+        still_open = numbered.join(done, ["usuario", "session_no"], "left_anti").drop("session_no")
+        write_table(still_open.withColumn(BATCH, number), f"{out}/open", [BATCH])
+        # Last, as this row marks the batch as complete.
+        write_table(latest.withColumn(BATCH, number), f"{out}/latest", [BATCH])
+
+    stream = read_stream(spark, table_path(base_dir, ANSWERS), max_files)
+    run(lambda: stream.writeStream.foreachBatch(close_sessions), f"{out}/_checkpoint", trigger)
+    finished = spark.read.schema(SESSIONS).parquet(f"{out}/sessions").drop(BATCH)
+    return finished.unionByName(analytics.study_sessions(newest()[0]))
+
+
 # --- staging ------------------------------------------------------------------------------
 
 
@@ -274,9 +345,9 @@ def stream_staging_load(
     """Continuous loader: drain every micro-batch of staged records into the warehouse.
 
     Batch N appends its loaded answers as ``answers/load_batch=N`` (ids continue after every
-    id already loaded), writes question version N, and its rejects as ``rejects/load_batch=N``;
-    replaying N rewrites the same partitions. Returns all appended answer rows with their
-    staging key.
+    id already loaded), writes question version N, its rejects as ``rejects/load_batch=N`` and
+    what stays staged as ``staging/load_batch=N``; replaying N rewrites the same partitions.
+    Returns all appended answer rows with their staging key.
     """
     out = _out(spark, "stream_staging_load", out_dir)
     base_questions = read_questions_table(spark, base_dir)
@@ -313,6 +384,9 @@ def stream_staging_load(
                     ["version"])
         write_table(load.rejected_records(classified).withColumn(
             "load_batch", F.lit(batch_id).cast("long")), f"{out}/rejects", ["load_batch"])
+        # What did not load stays staged; the batches' parts together are the store.
+        write_table(load.remaining_staging(batch, classified).withColumn(
+            "load_batch", F.lit(batch_id).cast("long")), f"{out}/staging", ["load_batch"])
 
     stream = read_stream(spark, table_path(base_dir, STAGED), max_files)
     query = run(lambda: stream.writeStream.foreachBatch(drain), f"{out}/_checkpoint",
