@@ -146,12 +146,6 @@ def append_staged_answers(
     return stamped.select("key", "id", *[c for c in ANSWER_COLUMNS if c != "id"])
 
 
-def append_answers(answers: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The answer table with ``new_rows`` appended; no duplicate check, as attempts have no
-    natural key in the warehouse."""
-    return answers.unionByName(new_rows.select(*answers.columns))
-
-
 def latest_staged_questions(classified: DataFrame) -> DataFrame:
     """Loaded staged questions reduced to the highest ``seq`` per ``question_id``."""
     loaded = classified.where((F.col("kind") == "question") & (F.col("status") == "loaded"))
@@ -201,12 +195,6 @@ def question_change_diff(latest: DataFrame, questions: DataFrame) -> DataFrame:
     return joined.select("question_id", changed.alias("changed")).where(F.size("changed") > 0)
 
 
-def conform_questions(classified: DataFrame) -> DataFrame:
-    """Loaded staged questions as typed rows, one per ``question_id`` (the highest ``seq``);
-    the id comes from the key's second segment."""
-    return latest_staged_questions(classified)
-
-
 def rejected_records(classified: DataFrame) -> DataFrame:
     """Rejected records with their reason, for the reject table."""
     return classified.where(F.col("status") == "rejected").select(
@@ -214,11 +202,6 @@ def rejected_records(classified: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_rows(classified: DataFrame) -> DataFrame:
-    """Records set aside by a pass: each rejected record once, with its first failing check."""
-    return rejected_records(classified)
-
-
 def remaining_staging(staged: DataFrame, classified: DataFrame) -> DataFrame:
     """The store after a pass: everything except the records that loaded."""
     loaded = classified.where(F.col("status") == "loaded").select("key")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from quizlake.functions.exprs import ANSWER_PREFIX, QUESTION_PREFIX, QUESTION_TEXT_FIELDS
 from quizlake.operators.keyed import answer_hash, question_hash
-from quizlake.operators.sequence import running_before
+from quizlake.operators.sequence import global_row_number, running_before
 from quizlake.sources.requests import (
     ANSWER_INT_FIELDS,
     ANSWER_ITEM_ROUTE,
@@ -236,12 +236,14 @@ def _final_store(ops: DataFrame, initial: DataFrame, staged: DataFrame) -> DataF
     fields = F.when(apply_update & target.isNotNull(), F.map_concat(
         F.map_filter(base, lambda k, v: k != target), F.create_map(target, F.col("upd.value"))
     )).otherwise(base)
-    base_seq = staged.agg(F.max("seq")).scalar()
-    seq = F.when(born & F.col("initial_seq").isNull(),
-                 F.coalesce(base_seq, F.lit(0)) + 1 + birth_seq * (1 << 20)
-                 + F.col("birth.at.position")).otherwise(F.col("initial_seq"))
     untouched = F.col("initial_seq").isNotNull() & (
         removal.isNull() | ~F.coalesce(F.col("initial_exists"), F.lit(False)))
-    kept = rows.where(born | untouched)
-    return kept.select("key", F.coalesce(fields, F.col("initial_fields")).alias("fields"),
-                       seq.alias("seq"))
+    kept = rows.where(born | untouched).select(
+        "key", F.coalesce(fields, F.col("initial_fields")).alias("fields"), "initial_seq",
+        birth_seq.alias("birth_seq"), F.col("birth.at.position").alias("birth_position"))
+    # New records are numbered after the store's last one, in the order of their requests.
+    old = kept.where(F.col("initial_seq").isNotNull()).select("key", "fields", F.col("initial_seq").alias("seq"))
+    new = global_row_number(
+        kept.where(F.col("initial_seq").isNull()), [("birth_seq", False, False), ("birth_position", False, False)], "number")
+    last = staged.agg(F.max("seq")).scalar()
+    return old.union(new.select("key", "fields", F.coalesce(last, F.lit(0)) + F.col("number")))

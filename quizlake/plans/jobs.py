@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizlake.operators import (
@@ -232,7 +232,7 @@ def run_drain(
         ["version"],
     )
     write_table(
-        load.quarantine_rows(classified).withColumn("load_batch", F.lit(batch).cast("long")),
+        load.rejected_records(classified).withColumn("load_batch", F.lit(batch).cast("long")),
         f"{out_dir}/rejects",
         ["load_batch"],
     )
@@ -288,19 +288,21 @@ def drain_staging(spark: SparkSession, base_dir: str, out_dir: str | None = None
 def append_staged_answers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the loadable staged answers to the warehouse answer table and read them back.
 
-    A record that an earlier call appended to the same ``out_dir`` is not appended again.
+    A record (its key and arrival number) that an earlier call appended to the same ``out_dir`` is not
+    appended again; an attempt that was staged anew is.
     """
     path = f"{out_dir or new_run_dir(spark, 'append_staged_answers')}/answers"
-    schema = f"key string, {ANSWERS_SCHEMA}"
+    schema = f"key string, seq bigint, {ANSWERS_SCHEMA}"
     table = open_table(spark, path, schema, "load_batch")
     batch = (table.agg(F.max("load_batch")).first()[0] or 0) + 1
-    classified = load.classify_staged(read_staged(spark, base_dir)).join(table.select("key"), "key", "left_anti")
+    classified = load.classify_staged(read_staged(spark, base_dir)).join(
+        table.select("key", "seq"), ["key", "seq"], "left_anti")
     ids = read_answers_table(spark, base_dir).select("id").union(table.select("id"))
     stamp = F.lit(datetime.now()).cast("timestamp_ntz")
-    appended = load.append_staged_answers(classified, ids, stamp)
+    appended = load.append_staged_answers(classified, ids, stamp).join(classified.select("key", "seq"), "key")
     write_table(appended.withColumn("load_batch", F.lit(batch).cast("long")), path, ["load_batch"])
     written = spark.read.schema(schema).parquet(path)
-    return written.where(F.col("load_batch") == batch).drop("load_batch")
+    return written.where(F.col("load_batch") == batch).drop("load_batch", "seq")
 
 
 def upsert_staged_questions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -555,11 +557,11 @@ def export_report(df: DataFrame, path: str) -> int:
     in order of name are one CSV file, however many tasks write it. To read the parts with Spark,
     leave its ``header`` option off, as it would skip a line of every part.
     """
-    spark, written = df.sparkSession, Observation()
+    spark = df.sparkSession
     rows = df.select([F.col(name).cast("string") for name in df.columns])
     header = spark.createDataFrame([tuple(df.columns)], rows.schema).coalesce(1)
-    header.union(rows.observe(written, F.count(F.lit(1)).alias("rows"))).write.mode("overwrite").csv(path)
-    return written.get["rows"]
+    header.union(rows).write.mode("overwrite").csv(path)
+    return spark.read.schema(rows.schema).option("multiLine", True).csv(path).count() - 1
 
 
 def publish_insight_reports(
@@ -601,8 +603,8 @@ def item_response_calibration(spark: SparkSession, base_dir: str, out_dir: str |
 
 
 def correctness_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train and evaluate a model of whether an attempt is correct."""
-    return models.correctness_prediction(*_qa(spark, base_dir))
+    """Chance that each student's next attempt at each question they have tried will be correct."""
+    return models.correctness_prediction(*_qa(spark, base_dir), new_run_dir(spark, "correctness_prediction"))
 
 
 def student_skill_clusters(spark: SparkSession, base_dir: str) -> DataFrame:

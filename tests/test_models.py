@@ -4,12 +4,15 @@ models against held-out data."""
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import model
 from quizlake.operators import graph, irt, models
+from quizlake.plans import jobs
 from quizlake.sources.tables import read_answers_table, read_questions_table
 
 
@@ -123,31 +126,70 @@ def test_rasch_without_finite_maximum_is_empty(spark, scratch_dir):
     assert len(found) == 8 and all(abs(x) < 1e-6 for x in found.values())
 
 
-def test_correctness_model_beats_majority_on_held_out_answers(spark, data_dir):
+def test_correctness_is_predicted_from_earlier_answers_only(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
-    rows = {r["split"]: r for r in models.correctness_prediction(
-        read_questions_table(spark, base), read_answers_table(spark, base)).collect()}
-    assert rows["test"]["rows"] > 0
-    assert rows["test"]["accuracy"] > rows["test"]["majority_accuracy"]
-    assert rows["test"]["auc"] > 0.6
-
-
-def test_skill_clusters_cover_every_student(spark, base):
-    q, a = read_questions_table(spark, base), read_answers_table(spark, base)
-    out = models.student_skill_clusters(q, a).collect()
-    assert len({r["usuario"] for r in out}) == len(out)
-    assert {r["cluster"] for r in out} <= set(range(4))
-    assert all(0.0 <= v <= 1.0 for r in out for v in r["profile"].values())
-
-
-def test_difficulty_review_flags_disagreements(spark, base):
+    attempts = models.attempts_with_history(read_questions_table(spark, base), read_answers_table(spark, base)).persist()
+    cutoff = attempts.agg(F.percentile(F.unix_micros(F.col("datahora").cast("timestamp")), 0.8)).first()[0]
+    early = F.unix_micros(F.col("datahora").cast("timestamp")) <= cutoff
+    chance = models.learn_correctness(attempts.where(early))
+    later = attempts.where(~early).select("y", chance.alias("p")).toPandas()
+    ranks = later["p"].rank()
+    right = later["y"] == 1
+    area = (ranks[right].sum() - right.sum() * (right.sum() + 1) / 2) / (right.sum() * (~right).sum())
+    assert area > 0.6
+    assert ((later["p"] >= 0.5) == right).mean() > max(right.mean(), 1 - right.mean())
+
+
+def test_rates_leave_out_the_day_itself(spark):
+    """Made-up answers: whatever happens on the last day, its own features stay the same."""
+    q = spark.createDataFrame([(1, "a", "x", "y")], "question_id long, alternativa_correta string, assunto string, dificuldade string")
+    rows = [(i, 1, "a" if i % 2 else "b", datetime(2026, 1, 1 + i // 3), "s", i + 1) for i in range(9)]
+    schema = "id long, question_id int, alternativa_escolhida string, datahora timestamp_ntz, usuario string, nro_tentativa int"
+    found = []
+    for last in "ab":
+        changed = [(i, n, last if i >= 6 else c, *rest) for i, n, c, *rest in rows]
+        got = models.attempts_with_history(q, spark.createDataFrame(changed, schema)).where("day(datahora) = 3")
+        found.append(sorted((r["student_rate"], r["question_rate"]) for r in got.collect()))
+    assert found[0] == found[1] == [(0.5, 0.5)] * 3  # 3 of 6 right on the days before
+
+
+def test_predictions_after_an_exported_report(spark, base, scratch_dir):
     q, a = read_questions_table(spark, base), read_answers_table(spark, base)
-    out = models.difficulty_label_review(q, a).collect()
-    assert out
-    for r in out:
-        assert r["predicted_class"] in models.CLASS_NAMES
-        assert r["flagged"] == (r["stored_class"] is None
-                                or r["stored_class"] != r["predicted_class"])
+    rows = [("a", 'say "hi",\nplease'), ("b", None), ("c", "")]
+    assert jobs.export_report(spark.createDataFrame(rows, "x string, y string"), f"{scratch_dir}/report") == 3
+    out = models.correctness_prediction(q, a, scratch_dir).collect()
+    known = {r["question_id"] for r in model.table(base, "quiz_questions")}
+    expected = {}
+    for r in model.table(base, "quiz_answers"):
+        if None not in (r["usuario"], r["datahora"], r["nro_tentativa"]) and r["question_id"] in known:
+            pair = r["usuario"], r["question_id"]
+            expected[pair] = max(expected.get(pair, 0), r["nro_tentativa"] + 1)
+    assert {(r["usuario"], r["question_id"]): r["next_attempt"] for r in out} == expected and len(out) == len(expected)
+    assert all(0 < r["probability"] < 1 for r in out)
+
+
+def test_students_with_opposite_strengths_are_in_different_clusters(spark):
+    """Made-up students: half know only history, half only physics."""
+    q = spark.createDataFrame([(i, "a", ["História ", "física"][i % 2], "") for i in range(20)],
+                              "question_id long, alternativa_correta string, assunto string, dificuldade string")
+    rows = [(100 * s + i, i, "a" if i % 2 == s % 2 else "b", None, f"s{s}", 1) for s in range(30) for i in range(20)]
+    a = spark.createDataFrame(rows, "id long, question_id int, alternativa_escolhida string, datahora timestamp_ntz, usuario string, nro_tentativa int")
+    out = {r["usuario"]: r for r in models.student_skill_clusters(q, a, k=2).collect()}
+    assert len(out) == 30 and out["s0"]["cluster"] != out["s1"]["cluster"]
+    assert all(r["cluster"] == out[f"s{int(name[1:]) % 2}"]["cluster"] for name, r in out.items())
+    assert out["s0"]["profile"] == {"historia": 1.0, "fisica": 0.0} and out["s0"]["answers"] == 20
+
+
+def test_difficulty_review_flags_mislabelled_questions(spark):
+    """Made-up questions: easy ones are answered right, hard ones wrong, and two carry the other's label."""
+    label = lambda i: ["Fácil", "DIFICIL "][(i % 2) ^ (i in (4, 7))]
+    q = spark.createDataFrame([(i, "a", "x", label(i)) for i in range(60)],
+                              "question_id long, alternativa_correta string, assunto string, dificuldade string")
+    rows = [(100 * i + s, i, "a" if s < (18 if i % 2 == 0 else 3) + i % 3 else "b", None, f"s{s}", 1) for i in range(60) for s in range(24)]
+    a = spark.createDataFrame(rows, "id long, question_id int, alternativa_escolhida string, datahora timestamp_ntz, usuario string, nro_tentativa int")
+    out = {r["question_id"]: r for r in models.difficulty_label_review(q, a).collect()}
+    assert len(out) == 60 and {i for i, r in out.items() if r["flagged"]} == {4, 7}
+    assert out[4]["predicted_class"] == "easy" and out[7]["predicted_class"] == "hard"
 
 
 def test_item_discrimination_matches_numpy(spark, base):

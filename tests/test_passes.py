@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from quizlake.operators import analytics, approx, graph, keyed
+from quizlake.operators import analytics, approx, graph, keyed, replay
 from quizlake.plans import jobs
 from quizlake.sources.requests import parse_json
 from quizlake.sources.tables import read_requests
@@ -45,6 +46,8 @@ def test_appends_upserts_and_state_are_written(spark, tmp_path):
     assert jobs.append_staged_answers(spark, base, str(tmp_path / "o")).count() == 1
     assert jobs.append_staged_answers(spark, base, str(tmp_path / "o")).count() == 0
     assert spark.read.parquet(str(tmp_path / "o/answers")).count() == 1
+    again = tables(spark, str(tmp_path / "again"), [("answer:x:1:1", ANSWER, 9)])  # the attempt is staged anew
+    assert [jobs.append_staged_answers(spark, again, str(tmp_path / "o")).count() for _ in range(2)] == [1, 0]
     ids = [jobs.upsert_staged_questions(spark, base, str(tmp_path / "q")).first()["id"] for _ in range(2)]
     assert ids[0] == ids[1]
     schema, state = "seq long, changed_at timestamp_ntz, event string, key string, value string", []
@@ -71,6 +74,15 @@ def test_new_records_are_numbered_densely(spark, data_dir):
     assert seqs == list(range(6, 6 + len(seqs))) and seqs
 
 
+def test_records_of_large_requests_are_numbered_densely(spark):
+    body = json.dumps([ANSWER | {"nro_tentativa": i} for i in range(5)])
+    requests = spark.createDataFrame([(9 * 10**18 + i, None, "POST", "/answers", None, body.replace('"x"', f'"x{i}"')) for i in range(3)],
+                                     "seq long, received_at timestamp_ntz, method string, route string, path_key string, body string")
+    staged = spark.createDataFrame([("answer:x:1:1", ANSWER, 5)], "key string, fields map<string,string>, seq long")
+    store, _ = replay.apply_api_requests(requests, staged)
+    assert sorted(r["seq"] for r in store.collect()) == list(range(5, 21))
+
+
 @pytest.mark.parametrize("text, whole", [
     ('{"a":1} trailing', False), ('{"a":1,"a":2}', True), ("[1],[2]", False), ("1,2", False), ("", False), ("null", True), (' [1] ', True)])
 def test_json_texts_are_one_whole_value(spark, text, whole):
