@@ -18,12 +18,15 @@ from quizlake.operators import (
     approx,
     audits,
     changes,
+    erasure,
     graph,
     irt,
     keyed,
     load,
     models,
     nightly,
+    recommend,
+    recovery,
     replay,
     reports,
 )
@@ -31,11 +34,16 @@ from quizlake.functions.exprs import ANSWER_FIELDS, parse_answer_time
 from quizlake.plans.storage import new_run_dir, open_table, saved, write_table
 from quizlake.sources.requests import answer_submissions, question_submissions
 from quizlake.sources.tables import (
+    ANSWERS,
+    KEY_CHANGES,
+    REQUESTS,
+    STAGED,
     read_answers_table,
     read_key_changes,
     read_questions_table,
     read_requests,
     read_staged,
+    table_path,
 )
 
 ANSWERS_SCHEMA = (
@@ -380,6 +388,50 @@ def replay_nightly_loads(spark: SparkSession, base_dir: str, out_dir: str | None
     return written.select("after_seq", "key", *load.ANSWER_COLUMNS)
 
 
+def trace_submitted_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every submitted answer, followed from the request log through staging to the warehouse."""
+    return recovery.trace_submitted_answers(*_store(spark, base_dir), read_answers_table(spark, base_dir))
+
+
+def repair_rejected_answers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair the answers that the loader rejects for ever, as far as their key and fields allow.
+
+    Appends the repaired ones to ``answers`` with new ids and writes the staging store without them. A
+    record that an earlier run into the same ``out_dir`` repaired is not appended again.
+    """
+    out = out_dir or new_run_dir(spark, "repair_rejected_answers")
+    path, schema = f"{out}/answers", f"key string, seq bigint, {ANSWERS_SCHEMA}"
+    done = open_table(spark, path, schema, "load_batch")
+    batch = (done.agg(F.max("load_batch")).first()[0] or 0) + 1
+    staged = read_staged(spark, base_dir)
+    judged = saved(recovery.repair_rejected_answers(load.classify_staged(staged)), f"{new_run_dir(spark, 'repairs')}/judged")
+    fresh = judged.where("repaired").join(done.select("key", "seq"), ["key", "seq"], "left_anti").drop("reason", "repaired")
+    last = read_answers_table(spark, base_dir).select("id").union(done.select("id")).agg(F.max("id")).scalar()
+    stamped = load.stamp_rows(fresh, last, F.lit(datetime.now()))
+    write_table(stamped.select("key", "seq", *load.ANSWER_COLUMNS, F.lit(batch).cast("long").alias("load_batch")), path, ["load_batch"])
+    write_table(staged.join(judged.where("repaired").select("key"), "key", "left_anti"), f"{out}/staging")
+    return judged.drop("seq")
+
+
+def erase_student(spark: SparkSession, base_dir: str, out_dir: str | None = None, student: str = "probe.runner") -> DataFrame:
+    """Write the four tables without one student's data, and count what was removed or shortened.
+
+    The new tables have the names of the old ones, so ``out_dir`` can be read like ``base_dir``.
+    """
+    out = out_dir or new_run_dir(spark, "erase_student")
+    marked = {
+        ANSWERS: erasure.mark_answers(read_answers_table(spark, base_dir), student),
+        STAGED: erasure.mark_staged(read_staged(spark, base_dir), student),
+        REQUESTS: erasure.mark_requests(read_requests(spark, base_dir), student),
+        KEY_CHANGES: erasure.mark_changes(read_key_changes(spark, base_dir), student),
+    }
+    counts = []
+    for name, rows in marked.items():
+        write_table(rows.where(~F.col("gone")).drop("gone", "shortened"), table_path(out, name))
+        counts.append((name, *rows.agg(F.count_if("gone"), F.count_if("shortened")).first()))
+    return spark.createDataFrame(counts, "table_name string, removed bigint, rewritten bigint")
+
+
 # --- analytics ----------------------------------------------------------------------------
 
 
@@ -602,6 +654,17 @@ def item_response_calibration(spark: SparkSession, base_dir: str, out_dir: str |
     return irt.item_response_calibration(*_qa(spark, base_dir), out)
 
 
+def adaptive_next_questions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ten unsolved questions that fit each student's ability best."""
+    q, a = _qa(spark, base_dir)
+    out = out_dir or new_run_dir(spark, "adaptive_next_questions")
+    scales = irt.fit_scales(irt.first_responses(q, a), out)
+    if scales is None:
+        return spark.createDataFrame([], "usuario string, rank int, question_id bigint, success_probability double")
+    scales = irt.Scales(saved(scales.questions, f"{out}/questions"), saved(scales.students, f"{out}/students"))
+    return recommend.next_questions(scales, recommend.solved_questions(q, a))
+
+
 def correctness_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chance that each student's next attempt at each question they have tried will be correct."""
     return models.correctness_prediction(*_qa(spark, base_dir), new_run_dir(spark, "correctness_prediction"))
