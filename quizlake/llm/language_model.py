@@ -1,8 +1,9 @@
 """Scores texts with a backoff automaton over words, learned from the corpus itself.
 
 A state is the word just read. It has an arc for each word that followed it in training, and a
-failure arc to the empty state, which has an arc for every known word and one for all others. Arc
-weights are smoothed log probabilities, so one walk over a text adds up its log probability.
+failure arc to the empty state, which has an arc for every word. What smoothing takes from the known
+words goes to those not seen in training; these are taken to be as many as the known ones, and share it
+equally. Arc weights are smoothed log probabilities, so one walk over a text adds up its log probability.
 
 The automaton of a large corpus fits in no task. Documents are dealt into chunks; each chunk sends
 its distinct words and word pairs to buckets by hash range, where they are counted over the whole
@@ -101,8 +102,8 @@ def score_chunk(chunk: pa.Table, counted: pa.Table) -> pa.Table:
     offsets = np.concatenate([[0], np.cumsum(counts)])
     state = np.roll(word, 1)
     state[offsets[:-1]] = word[offsets[1:] - 1]
-    # The empty state: an arc for each known word, one for all others. Without training texts, 1.
-    single = np.where(word > 0, word - DISCOUNT, DISCOUNT * known) / total if total else np.ones(len(word))
+    # The empty state. The share of an unseen word is DISCOUNT * known / total / known. Without training texts, 1.
+    single = np.where(word > 0, word - DISCOUNT, DISCOUNT) / total if total else np.ones(len(word))
     # A word seen n times has about n**growth distinct successors, as the corpus has distinct words;
     # the more there are, the likelier is a new one.
     growth = np.log(max(known, 1)) / np.log(max(total, 2))

@@ -208,6 +208,49 @@ def test_language_model_counts_exactly_and_beats_words_alone(documents, rows):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def walk(read: list[list], learned: list[bool]) -> list[float]:
+    """Log10 probabilities of texts (words as bytes, then None) by an automaton of dictionaries."""
+    words, followers = Counter(), defaultdict(Counter)
+    for own, learn in zip(read, learned):
+        for before, word in zip([None, *own], own) if learn else ():
+            words[word] += 1
+            followers[before][word] += 1
+    total, known, less = sum(words.values()), len(words), language_model.DISCOUNT
+    growth, scores = np.log(max(known, 1)) / np.log(max(total, 2)), []
+    for own in read:
+        score = 0.0
+        for state, word in zip([None, *own], own):
+            fail = 1 / (1 + words[state] ** (1 - growth)) if words[state] else 1
+            alone = (words[word] - less if words[word] else less) / total
+            score += np.log10((1 - fail) * followers[state][word] / max(words[state], 1) + fail * alone)
+        scores.append(score)
+    return scores
+
+
+def test_language_model_scores_equal_a_walk_through_dictionaries(documents, rows):
+    words = [[*low(row[1]).encode().split(), None] for row in rows]
+    scores = walk(words, [row[0] is not None and row[0] % 5 != 0 for row in rows])
+    found = language_model.score_texts(documents, F.col("doc_id") % 5 != 0, chunks=3).collect()
+    key = lambda x: (x[0] is None, x[0], x[1], x[2])
+    got = sorted(((r.doc_id, r.n_tokens, r.score) for r in found), key=key)
+    expected = sorted(((row[0], len(own), score) for row, own, score in zip(rows, words, scores)), key=key)
+    assert [x[:2] for x in got] == [x[:2] for x in expected]
+    assert [x[2] for x in got] == pytest.approx([x[2] for x in expected], rel=1e-6)
+
+
+def test_random_letters_are_less_likely_than_text(spark, data_dir):
+    """Real texts against made-up ones with as many words of random letters."""
+    rnd = random.Random(1)
+    texts = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text").where("length(text) > 100")
+    held_out = texts.where("doc_id % 10 = 0").limit(40).collect()
+    junk = [(-1 - i, " ".join("".join(rnd.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rnd.randint(2, 10))) for _ in row.text.split()))
+            for i, row in enumerate(held_out)]
+    both = texts.union(spark.createDataFrame(junk, "doc_id long, text string"))
+    found = language_model.score_texts(both, F.col("doc_id") % 10 > 0).where("doc_id < 0 OR doc_id % 10 = 0").collect()
+    mean = lambda kept: np.mean([r.score / r.n_tokens for r in found if kept(r.doc_id)])
+    assert mean(lambda i: i < 0) < mean(lambda i: i >= 0) - 1
+
+
 def test_token_files_give_back_every_document(documents, rows, tmp_path):
     path = token_files.default_tokenizer()
     encode = Tokenizer.from_file(path).encode
