@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: Blocks of each source. A source misses its target by less than one block or document.
 BLOCKS = 1024
+#: With more sources than this, the plan of the blocks (some 50 bytes each) is too large to broadcast.
+FEW_SOURCES = 1000
 #: Weights of the sources in code point order, over and over, and how often a document may repeat.
 WEIGHTS, MAX_COPIES = (1, 2, 3), 3
 WORD = r"[^\x20\x09-\x0D]+"
@@ -114,7 +116,8 @@ def plan_mix(
         blocks.append(pd.DataFrame({"source_key": key, "block": np.arange(BLOCKS), "source_size": sizes[number].sum(),
                                     "target": targets[number], "shards": [x.tolist() for x in np.split(places[order], cuts)]}))
     table = spark.createDataFrame(pd.concat(blocks), "source_key string, block long, source_size long, target double, shards array<int>")
-    joined = sized.join(table, ["source_key", "block"]).withColumn("copies", F.size("shards"))
+    # Joined where the texts lie, unless there are very many sources.
+    joined = sized.join(F.broadcast(table) if len(keys) <= FEW_SOURCES else table, ["source_key", "block"]).withColumn("copies", F.size("shards"))
     return Mix(joined.drop("source_key", "block", "shards"), joined.select("*", F.posexplode("shards").alias("copy", "shard")))
 
 
