@@ -5,7 +5,8 @@ by hashed features of its tag path (names, classes and ids of the elements aroun
 words. One pass runs down the page and one up, so a label depends on everything before and after.
 
 The labeller learns from pages that are laid out at random from known parts (menus, notices,
-articles, comments and so on), filled with made-up words, so it relies on layout, not on a topic.
+articles, comments and so on). They are filled with made-up words, so it relies on no topic, and with
+what notices and footers usually say, as the elements around these often have no telling name.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from quizlake.llm.words import map_texts
 
-PATH_SIZE, WORD_SIZE, SHAPE_SIZE, HIDDEN = 384, 96, 4, 24
+PATH_SIZE, WORD_SIZE, SHAPE_SIZE, HIDDEN = 384, 256, 4, 24
 INPUT = PATH_SIZE + WORD_SIZE + SHAPE_SIZE
 #: Pages laid out for learning, pages in a step, and the learning rate.
 TRAINING_PAGES, BATCH, RATE = 4800, 32, 0.01
@@ -45,6 +46,7 @@ TOKEN = re.compile(
     r"|(?P<text>[^<]++|<)", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 NAME_WORD = re.compile(r"[a-z]+")
+WORD = re.compile(r"\w+")
 
 
 @lru_cache(10_000)
@@ -53,6 +55,11 @@ def path_features(tag: str, attributes: str) -> tuple[int, ...]:
     return tuple(crc32(x.encode()) % PATH_SIZE for x in [f"<{tag}", *NAME_WORD.findall(named)])
 
 
+@lru_cache(100_000)
+def word_place(word: str) -> int:
+    return crc32(word.encode()) % WORD_SIZE
+
+
 def page_blocks(html: str) -> list[tuple[str, tuple[int, ...], float]]:
     """Text of each block with its path features and the share of its characters inside links."""
     blocks, stack, pieces = [], [], []
@@ -97,10 +104,10 @@ def block_vectors(blocks: list[tuple[str, tuple[int, ...], float]]) -> np.ndarra
     vectors = np.zeros((len(blocks), INPUT), np.float32)
     for row, (text, path, linked) in zip(vectors, blocks):
         row[list(path)] = 1
-        # The words at both ends of a block tell its kind; its length counts all of them.
-        words = text.split()
-        ends = words if len(words) <= 12 else words[:6] + words[-6:]
-        row[[PATH_SIZE + crc32(word.lower().encode()) % WORD_SIZE for word in ends]] = 0.3
+        # Every word counts, the less the more there are.
+        words = WORD.findall(text.lower()) or [text]
+        counts = np.bincount([word_place(word) for word in words], minlength=WORD_SIZE)
+        row[PATH_SIZE:-SHAPE_SIZE] = counts / np.sqrt((counts**2).sum())
         row[-SHAPE_SIZE:] = linked, np.log1p(len(words)) / 5, text[-1] in ".!?", 1
     return vectors
 
@@ -195,6 +202,16 @@ OTHER_PARTS = (
 INNER_PARTS = "div.ad aside form div.share div.related section.comments div.comments div.newsletter div.advert nav footer div.notice".split()
 
 
+#: What parts beside the main text say, with a made-up word for each "*".
+NOTICES = (
+    "Copyright 2020 * Inc. All rights reserved.|© 2024 * Ltd|© * 2019 - all rights reserved|Copyright (c) *|We use cookies to improve your *. Accept all cookies?|"
+    "This site uses cookies. Accept|By using this site you agree to our use of cookies.|Privacy policy|Terms of use|Terms and conditions|Contact us|"
+    "About us|Home|Log in|Sign in|Sign up|Register|Subscribe to our newsletter|Enter your email address|Advertisement|Sponsored|Share this|Follow us on *|"
+    "Related articles|Read more|Read also: *|Leave a comment|Reply|Posted by * in *|Search|Menu|Skip to content|Back to top|Next page|Previous page").split("|")
+#: Words that all kinds of text share.
+COMMON = "the of and to a in is we you your our this that with for it on are by all more at from was".split()
+
+
 @cache
 def made_up_words() -> list[str]:
     syllables, random = "ka lo mi ter an de su ri on ve pa ni sho gu el ti or ma che do".split(), np.random.default_rng(0)
@@ -208,11 +225,15 @@ def made_up_page(random: np.random.Generator) -> tuple[str, set[str]]:
 
     def words(most: int) -> str:
         count = int(np.exp(random.uniform(0, np.log(most)))) + 1
-        said = " ".join([known[i] for i in random.integers(0, len(known), count)])
+        chosen = random.integers(0, int(1.3 * len(known)), count if random.random() < 0.95 else 1)
+        said = " ".join([known[i] if i < len(known) else COMMON[i % len(COMMON)] for i in np.resize(chosen, count)])
         return said.capitalize() + str(random.choice([".", ".", ".", "", "!", ",", " |"]))
 
-    def text(tag: str, most: int, kept: bool) -> str:
-        said = words(most)
+    def notice() -> str:
+        return re.sub(r"\*", lambda _: str(random.choice(known)).capitalize(), str(random.choice(NOTICES)))
+
+    def text(tag: str, most: int, kept: bool, telling: bool = False) -> str:
+        said = notice() if telling else words(most)
         if kept:
             main.add(said)
         inner = f"<a href='#'>{said}</a>" if not kept and random.random() < 0.4 else f"<b>{said}" if random.random() < 0.1 else said
@@ -225,11 +246,14 @@ def made_up_page(random: np.random.Generator) -> tuple[str, set[str]]:
         return opened + inside + "".join(f"</{tag}>" for tag, *_ in reversed(elements))
 
     def other(names: list[str]) -> str:
+        if random.random() < 0.25:
+            # Nothing but its words and its place tells what this is.
+            return part("div", "".join(text(str(random.choice(["p", "div", "span"])), 1, False, True) for _ in range(random.integers(1, 4))))
         path, many = str(random.choice(names)), random.integers(1, 6)
         if random.random() < 0.4:
             return part(path, "<ul>" + "".join(text("li", 4, False) for _ in range(many)) + "</ul>")
         if random.random() < 0.4:
-            said = words(20)
+            said = notice() if random.random() < 0.5 else words(20)
             return part(path, said)
         return part(path, "".join(text(str(random.choice(["p", "p", "div", "h3", "span", "li"])), 40, False) for _ in range(many)))
 
@@ -237,10 +261,11 @@ def made_up_page(random: np.random.Generator) -> tuple[str, set[str]]:
     if random.random() < 0.95:
         inside = [text("h1", 12, True)] if random.random() < 0.8 else []
         for _ in range(int(np.exp(random.uniform(0, 3)))):
-            inside.append(text(str(random.choice(["p"] * 8 + ["h2", "li", "blockquote", "pre", "td", "div"])), 120, True))
+            # An article may quote a notice or say one word over and over.
+            inside.append(text(str(random.choice(["p"] * 8 + ["h2", "li", "blockquote", "pre", "td", "div"])), 120, True, random.random() < 0.08))
             if random.random() < 0.05:
                 inside.append(other(INNER_PARTS))
-        body.append(part(str(random.choice(MAIN_PARTS)), "".join(inside)))
+        body.append(part(str(random.choice(MAIN_PARTS)) if random.random() < 0.8 else "div", "".join(inside)))
     body += [other(OTHER_PARTS) for _ in range(random.integers(0, 5))]
     return "<html><body>" + "".join(body) + "</body></html>", main
 

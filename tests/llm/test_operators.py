@@ -208,6 +208,24 @@ def test_language_model_counts_exactly_and_beats_words_alone(documents, rows):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_blocks_are_told_apart_by_any_word():
+    ends = "the river rose in the night and then it fell again".split()
+    vectors = html_blocks.block_vectors([(" ".join([*ends, middle, *ends]), (), 0.0) for middle in ("cookies", "bridge")])
+    assert (vectors[0] != vectors[1]).any()
+
+
+def test_notices_and_footers_without_telling_names_go(spark):
+    """A made-up article among elements whose names say nothing."""
+    said = ["The flood", "The river rose quickly in the night and the people of the town left their houses.",
+            "By the morning the bridge was gone, and nobody could cross to the market.", "Help came from the next valley after two days."]
+    article = f"<h1>{said[0]}</h1>" + "".join(f"<p>{text}</p>" for text in said[1:])
+    pages = [f"<body><div>{article}</div><div>Copyright 2020 Example Inc. All rights reserved.</div></body>",
+             f"<body><div class='x1'>We use cookies to improve your visit. Accept all cookies?</div><div class='x2'>{article}</div>"
+             "<div class='x3'><p>Privacy policy</p></div></body>"]
+    found = html_blocks.extract_main_text(spark.createDataFrame([(page,) for page in pages], "html string"))
+    assert [row.text for row in found.collect()] == ["\n".join(said)] * 2
+
+
 def walk(read: list[list], learned: list[bool]) -> list[float]:
     """Log10 probabilities of texts (words as bytes, then None) by an automaton of dictionaries."""
     words, followers = Counter(), defaultdict(Counter)
