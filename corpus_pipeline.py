@@ -8,6 +8,7 @@ lost executor never costs more than the step at hand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quizlake.llm.decontamination import WINDOW, find_benchmark_passages
 from quizlake.llm.jobs import table
@@ -23,21 +24,37 @@ TOXIC = 0.5
 MIX_ORDER = ("mix_shard", "mix_place")
 
 
+#: Columns that the stages read; all others travel in one struct, so that no name can clash.
+READ = ("doc_id", "text", "lang", "source")
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns that no stage reads in the struct ``others``."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in READ]
+    nothing = [F.lit(None).cast("int").alias("none")]
+    return docs.select(*[name for name in docs.columns if name in READ], F.struct(*(others or nothing)).alias("others"))
+
+
+def unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that were there before :func:`packed`."""
+    return docs.select(*[F.col(name) if name in READ else F.col("others").getField(name).alias(name) for name in columns])
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject; it learns from the labelled ones."""
     model = train_toxicity(labelled_sample(docs, table(spark, sf_dir, "labels")))
-    return score_toxicity(docs, model, score="toxicity_score").where(f"toxicity_score < {TOXIC}").select(docs.columns)
+    return unpacked(score_toxicity(packed(docs), model).where(f"score < {TOXIC}"), docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose sets of five-word shingles are at least 0.8 similar."""
-    return drop_near_duplicates(docs)
+    return unpacked(drop_near_duplicates(packed(docs)), docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no ten-word passage of a benchmark item; shorter items are no evidence."""
-    found = find_benchmark_passages(docs, table(spark, sf_dir, "benchmark"), least_words=WINDOW)
-    return found.where("n_hit = 0").select(docs.columns)
+    found = find_benchmark_passages(packed(docs), table(spark, sf_dir, "benchmark"), least_words=WINDOW)
+    return unpacked(found.where("n_hit = 0"), docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
