@@ -26,6 +26,7 @@ from quizlake.functions.exprs import (
     question_key,
 )
 from quizlake.operators.sequence import global_row_number
+from quizlake.plans.storage import new_run_dir, saved
 from quizlake.sources.requests import (
     ANSWER_INT_FIELDS,
     ANSWER_ITEM_ROUTE,
@@ -149,6 +150,8 @@ def insert_if_absent(
     earlier submission (by ``seq``, then position) created it; else ``created``. New records
     get arrival numbers after the store's largest ``seq``, in request order.
     """
+    # Several results come from the parsed bodies; they are worked out once.
+    subs = saved(subs, f"{new_run_dir(subs.sparkSession, 'submissions')}/validated")
     existing = staged.where(F.array_contains(F.map_keys("fields"), marker_field)).select("key")
     valid = subs.where(F.col("error").isNull())
     winners = _first_per_key(valid, ["seq", "position"]).join(existing, "key", "left_anti")
