@@ -44,6 +44,21 @@ def test_hard_negatives_equal_a_full_scan(spark, vectors, size):
     assert sorted(map(tuple, found.collect())) == mined_by_brute_force(vectors)
 
 
+def test_large_components_have_exact_scores(spark):
+    """Made-up vectors whose scores lie between 2^53 and 2^63, and some with scores beyond."""
+    rnd = np.random.default_rng(6)
+    centres = rnd.normal(size=(4, 8)) * 2e6
+    rows = [(i, (centres[i % 4] + rnd.normal(size=8) * 9e5).tolist(), int(rnd.integers(4)), "") for i in range(300)]
+    schema = "vec_id long, embedding array<double>, label int, score string"
+    mined = lambda given: sorted(map(tuple, hard_negatives.mine_hard_negatives(spark.createDataFrame(given, schema), F.col("vec_id") % 50 == 0).collect()))
+    expected = mined_by_brute_force(rows)
+    assert max(row[4] for row in expected) > 1 << 53 and mined(rows) == expected
+    # Too large for a score: the first positive of every anchor on its side, without negatives.
+    huge = [(1001, [1e30] * 8, 1, ""), (1002, [-1e30] * 8, 1, "")]
+    fitting = [row for row in mined(rows + huge) if row[0] % 50 == 0]
+    assert fitting and {row[1] for row in fitting}.isdisjoint({1001, 1002}) and set(fitting) <= set(expected)
+
+
 def test_an_empty_table_has_no_hard_negatives(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert hard_negatives.mine_hard_negatives(table, F.col("vec_id") % 50 == 0).count() == 0
