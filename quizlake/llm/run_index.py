@@ -27,9 +27,11 @@ from quizlake.llm.words import FACTOR_A, FACTOR_B, HALF, hash_spans, slices, tex
 #: Bytes of a string that counts as repeated, and of the strings inside whose hash files it.
 LENGTH, INNER = 50, 16
 #: Strings of a stretch at most, and bytes that one index covers (unless one key has more).
-STRETCH, INDEX_BYTES = 200, 1 << 20
+STRETCH, INDEX_BYTES = 200, 1 << 18
 #: Stretches of one key that are gathered in a task; with more, its strings are dealt out.
 GATHERED = 1 << 14
+#: Bytes of text in a chunk, and spans hashed at once. A task takes up to about 100 times the text of its chunk.
+CHUNK_BYTES, HASHED = 8 << 20, 1 << 19
 SPREAD = np.uint32(0x9E3779B1)
 #: Stands after each indexed stretch; no UTF-8 text holds this byte.
 BREAK = 255
@@ -140,7 +142,8 @@ def joined_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.
 
 def content(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     """Two independent 64-bit hashes of each span; spans that agree in both have the same bytes."""
-    return [hash_spans(data, starts, ends, seed) for seed in (0, 1)]
+    parts = range(0, len(starts), HASHED) or [0]
+    return [np.concatenate([hash_spans(data, starts[i : i + HASHED], ends[i : i + HASHED], seed) for i in parts]) for seed in (0, 1)]
 
 
 def distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -224,7 +227,18 @@ def send_stretches(buckets: int):
 
 
 def ranks(keys: np.ndarray) -> np.ndarray:
-    return np.unique(keys, return_inverse=True)[1].astype(np.uint64)
+    order = np.argsort(keys)
+    ordered, rank = keys[order], np.empty(len(keys), np.uint64)
+    rank[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
+    return rank
+
+
+def side_by_side(rank: np.ndarray, steps: tuple[int, ...]) -> np.ndarray:
+    """One number for the rank at each place and those ``steps`` further on; the last one goes on for ever."""
+    key, bits = rank, np.uint64(64 // (len(steps) + 1))
+    for step in steps:
+        key = (key << bits) | np.append(rank[step:], np.full(step, rank[-1]))
+    return key
 
 
 def first_owners(texts: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -234,15 +248,16 @@ def first_owners(texts: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> np
     """
     size, ends = len(texts), np.cumsum(sizes)
     padded = np.concatenate([texts, np.full(LENGTH + 8, BREAK, np.uint8)])
-    # Rank all suffixes by their first 8, 16, 32 and then 50 bytes.
+    # Rank all suffixes by their first 8, 24 and then 50 bytes, or by 8, 16, 32 and 50 if three ranks don't fit into a number.
     rank = ranks(np.ndarray((size + LENGTH,), ">u8", padded, 0, (1,)).astype(np.uint64))
-    for known, step in ((8, 8), (16, 16), (32, LENGTH - 32)):
-        key = (rank[: len(rank) - step] << HALF) | rank[step:]
-        key = np.concatenate([key, (rank[len(rank) - step :] << HALF) | rank[-1]])
-        rank = ranks(key) if known < 32 else key
+    *longer, whole = [(8, 16), (24, LENGTH - 24)] if len(rank) < 1 << 21 else [(8,), (16,), (LENGTH - 32,)]
+    for steps in longer:
+        rank = ranks(side_by_side(rank, steps))
+    rank = side_by_side(rank, whole)
     order = np.argsort(rank[:size])
     same = rank[order]
     classes = np.flatnonzero(np.append(True, same[1:] != same[:-1]))
+    class_of = np.repeat(np.arange(len(classes)), np.diff(np.append(classes, size)))
     # Who first has the string that starts at each place (nobody where it would leave the text).
     strings = sizes - LENGTH
     holder = np.full(size, NOBODY)
@@ -265,7 +280,7 @@ def first_owners(texts: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> np
     last = ends - sizes + strings - 1
     row = np.empty(size, np.int64)
     row[order] = np.arange(size)
-    current = np.searchsorted(classes, row[last], "right") - 1
+    current = class_of[row[last]]
     result, out, going = np.empty(len(at), np.int64), np.cumsum(strings) - 1, np.arange(len(sizes))
     while len(going):
         result[out[going]] = holder[current]
@@ -281,7 +296,7 @@ def first_owners(texts: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> np
         run = np.searchsorted(places, letter * size + top, "right") - 1
         within = (run >= 0) & (letters[run] == letter)
         target = np.where(within, total[run] + np.minimum(top - runs[run], lengths[run]), smaller[letter])
-        current = np.searchsorted(classes, target, "right") - 1
+        current = class_of[target]
     return result
 
 
@@ -369,17 +384,23 @@ RESULT = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(),
           "kept_sha256": pa.string(), "kept": pa.binary()}
 
 
+def count_chunks(documents: DataFrame, text: str = "text") -> int:
+    """One chunk for each shuffle partition, or more, so that none has much more than CHUNK_BYTES."""
+    size = documents.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
+    return max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // CHUNK_BYTES))
+
+
 def remove_repeated_passages(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", chunks: int | None = None,
                              gathered: int = GATHERED) -> DataFrame:
     """Every document without the bytes covered by a 50-byte string that also starts in a smaller one.
 
     Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes), kept_sha256 and ``kept``,
     the bytes that are left (a cut may split a character). Null and empty texts have no bytes.
-    Rows with one id do not remove each other's text; a null id counts as the largest. ``chunks``
-    bounds memory as in the language model: by default one for each shuffle partition. Up to about
+    Rows with one id do not remove each other's text; a null id counts as the largest. A task holds
+    one of the ``chunks`` at a time; by default their number follows the size of the texts. Up to about
     ``gathered`` stretches of one key are indexed together; it changes the work, not the result.
     """
-    chunks = chunks or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = chunks or count_chunks(documents, text)
     rows = documents.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"),
         F.pmod(F.xxhash64(doc_id, text), F.lit(chunks)).cast("int").alias("chunk"))

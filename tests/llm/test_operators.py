@@ -107,6 +107,14 @@ def test_repeated_passages_equal_a_scan_of_all_strings(documents, rows, gathered
     assert Counter((float("inf") if r.doc_id is None else r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in found) == expected
 
 
+def test_more_text_makes_more_chunks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(run_index, "CHUNK_BYTES", 1000)
+    table = spark.range(90).selectExpr("id AS doc_id", "repeat('é', 250) AS text")
+    assert run_index.count_chunks(table) == 45
+    assert run_index.count_chunks(table.limit(1)) == run_index.count_chunks(table.limit(0)) == 8
+    assert run_index.remove_repeated_passages(table).where("n_removed = 500").count() == 89
+
+
 def test_no_task_gathers_a_line_that_many_texts_share():
     """Made-up texts that have one line in common, with other words around it in each."""
     import pyarrow as pa
