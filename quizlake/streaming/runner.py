@@ -95,7 +95,11 @@ def changelog_sink(path: str) -> Callable[[DataFrame, int], None]:
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Current rows of a :func:`changelog_sink`: per key, the row of the newest batch."""
-    table = spark.read.parquet(path)
+    return newest_rows(spark.read.parquet(path), keys)
+
+
+def newest_rows(table: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the rows of the newest batch that wrote any."""
     newest = F.max(BATCH).over(Window.partitionBy(*keys))
     return table.withColumn("__newest", newest).where(F.col(BATCH) == F.col("__newest")).drop(
         BATCH, "__newest"
