@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import model
 from quizlake.operators import graph, irt, models
 from quizlake.plans import jobs
+from quizlake.plans.storage import saved
 from quizlake.sources.tables import read_answers_table, read_questions_table
 
 
@@ -126,6 +127,22 @@ def test_rasch_without_finite_maximum_is_empty(spark, scratch_dir):
     assert len(found) == 8 and all(abs(x) < 1e-6 for x in found.values())
 
 
+def test_fit_sends_no_tables_through_the_driver(spark, scratch_dir, monkeypatch):
+    """Made-up answers, few enough for Spark to broadcast each table unless told otherwise."""
+    plans = []
+
+    def noted(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, path)
+
+    monkeypatch.setattr(irt, "saved", noted)
+    monkeypatch.setattr(graph, "saved", noted)
+    rows = [(f"s{user}", question, (user + question) % 2) for user in range(4) for question in range(4)]
+    responses = spark.createDataFrame(rows, "usuario string, question_id long, x int")
+    assert irt.calibrate(responses, f"{scratch_dir}/fit").count() == 4
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_correctness_is_predicted_from_earlier_answers_only(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     attempts = models.attempts_with_history(read_questions_table(spark, base), read_answers_table(spark, base)).persist()
