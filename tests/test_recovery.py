@@ -12,7 +12,7 @@ from datetime import datetime
 import pytest
 
 import model
-from quizlake.operators import irt
+from quizlake.operators import irt, recommend
 from quizlake.plans import jobs
 from quizlake.sources.tables import read_answers_table, read_questions_table
 
@@ -132,3 +132,13 @@ def test_recommended_questions_are_the_nearest_unsolved_ones(spark, data_dir, tm
         assert [abs(r["success_probability"] - 0.5) for r in rows] == pytest.approx(best, abs=1e-5)
         assert all(r["success_probability"] == pytest.approx(chances[r["question_id"]], abs=1e-5) for r in rows)
     assert not got and students
+
+
+def test_recommending_sends_no_students_or_questions_through_the_driver(spark):
+    """Made-up scales, few enough for Spark to broadcast them unless told otherwise."""
+    questions = spark.createDataFrame([(n, 1, 4, n / 10) for n in range(-9, 10)], "question_id long, component long, responses long, difficulty double")
+    students = spark.createDataFrame([(f"s{n}", 1, n / 5) for n in range(-3, 4)], "usuario string, component long, ability double")
+    found = recommend.next_questions(irt.Scales(questions, students), spark.createDataFrame([("s0", 0)], "usuario string, question_id long"))
+    assert len(found.collect()) == 70
+    by = re.findall(r"BroadcastHashJoin \[(\w+)", found._jdf.queryExecution().executedPlan().toString())
+    assert not {"usuario", "question_id", "place"} & set(by)
