@@ -88,12 +88,13 @@ def replay_nightly_loads(requests: DataFrame, staged: DataFrame, folder: str) ->
     keyed, clears = ops.where("key IS NOT NULL"), ops.where("kind = 'clear'")
     updates = keyed.where("kind = 'update'")
 
-    # One row for each night and prefix: passes with their last clear so far.
-    passes = nights.join(requests.select("seq", "received_at"), "seq").groupBy("night").agg(
-        F.max("seq").alias("after_seq"), F.max_by("received_at", "seq").cast("timestamp_ntz").alias("loaded_at"))
+    # One row for each night and prefix: passes with their last clear so far. Spark knows the size of a saved table and
+    # takes these few rows to the records. It would deal the records out by night otherwise, the whole initial store to one task.
+    passes = saved(nights.join(requests.select("seq", "received_at"), "seq").groupBy("night").agg(
+        F.max("seq").alias("after_seq"), F.max_by("received_at", "seq").cast("timestamp_ntz").alias("loaded_at")), f"{folder}/passes")
     both = passes.withColumn("prefix", F.explode(F.array(F.lit(ANSWER_PREFIX), F.lit(QUESTION_PREFIX))))
-    cleared = both.join(clears.groupBy("night", "prefix").agg(F.max("at").alias("at")), ["night", "prefix"], "left").withColumn(
-        "cleared", F.max("at").over(Window.partitionBy("prefix").orderBy("night"))).drop("at")
+    cleared = saved(both.join(clears.groupBy("night", "prefix").agg(F.max("at").alias("at")), ["night", "prefix"], "left").select(
+        "night", "prefix", F.max("at").over(Window.partitionBy("prefix").orderBy("night")).alias("cleared")), f"{folder}/clears")
 
     # Initial records without the updated text become new records with the first request that sets it.
     text = F.try_element_at("fields", target_of(F.col("key")))
@@ -113,7 +114,7 @@ def replay_nightly_loads(requests: DataFrame, staged: DataFrame, folder: str) ->
     columns = ["key", "prefix", "night", "at", "fields"]
     births = initial.withColumn("night", F.lit(0).cast("long")).select(*columns, F.lit(0).alias("turn")).union(
         completed.select(*columns, F.lit(0))).union(keyed.where("kind = 'create'").select(*columns[:-1], "hash", F.lit(1)))
-    born = births.join(resets, ["key", "night"], "left").join(cleared.select("night", "prefix", "cleared"), ["night", "prefix"], "left").where(
+    born = births.join(resets, ["key", "night"], "left").join(cleared, ["night", "prefix"], "left").where(
         after(F.col("at"), latest("reset", "cleared")))
     created = born.groupBy("key", "prefix", "night").agg(
         F.min("at").alias("at"), F.min_by("fields", F.struct("at", "turn")).alias("fields"))
@@ -122,8 +123,7 @@ def replay_nightly_loads(requests: DataFrame, staged: DataFrame, folder: str) ->
     current = created.join(changed, ["key", "night"], "left").select("key", "prefix", "night", "at", texts.alias("fields"))
 
     # Older records of the key that no request has removed since are in the way.
-    judged = classify_staged(current).join(resets, ["key", "night"], "full").join(
-        cleared.select("night", "prefix", "cleared"), ["night", "prefix"], "left")
+    judged = classify_staged(current).join(resets, ["key", "night"], "full").join(cleared, ["night", "prefix"], "left")
     by_key = Window.partitionBy("key").orderBy("night")
     stuck = F.max(F.when(F.col("status") == "rejected", F.col("at"))).over(by_key.rowsBetween(Window.unboundedPreceding, -1))
     known = judged.withColumns({"stuck": stuck, "removed": F.max("reset").over(by_key)}).where("at IS NOT NULL")

@@ -11,7 +11,10 @@ from datetime import datetime, timedelta
 import pytest
 
 import model
+from quizlake.operators import nightly
 from quizlake.plans import jobs
+from quizlake.plans.storage import saved
+from quizlake.sources.tables import read_requests, read_staged
 
 
 def replayed(requests: list[dict], staged: list[dict]) -> tuple[Counter, dict, dict]:
@@ -62,6 +65,19 @@ def test_nightly_loads_equal_a_replay_request_by_request(spark, data_dir, tmp_pa
     check(spark, os.path.join(data_dir, folder), str(tmp_path / "out"))
 
 
+def test_records_are_not_dealt_out_by_night(spark, data_dir, tmp_path, monkeypatch):
+    """The initial store counts for the first night, so a task for each night would take in all of it."""
+    plans, base = {}, os.path.join(data_dir, "sf0.001")
+
+    def noted(df, path):
+        plans[os.path.basename(path)] = df._jdf.queryExecution().executedPlan().toString()
+        return saved(df, path)
+
+    monkeypatch.setattr(nightly, "saved", noted)
+    nightly.replay_nightly_loads(read_requests(spark, base), read_staged(spark, base), str(tmp_path))
+    assert "hashpartitioning(key" in plans["records"] and "hashpartitioning(night" not in plans["records"]
+
+
 def test_few_keys_with_many_requests(spark, tmp_path):
     """Made-up requests that create, change, delete and clear the same few records over and over."""
     rnd, base, when = random.Random(2), str(tmp_path / "tables"), datetime(2026, 3, 1)
